@@ -11,6 +11,7 @@ the loss of executors).  Only a local session without that setting gets a privat
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import time
 import uuid
@@ -75,7 +76,7 @@ def publish(
     fs.mkdirs(target.getParent())
     if not fs.rename(_fs(spark, staging)[1], target):
         raise OSError(f"could not publish {staging} as {target}")
-    return read_published(spark, path, schema or _output_schema(df, partition_by))
+    return spark.read.format(fmt).schema(schema or _output_schema(df, partition_by)).load(f"{path}/versions/{version}")
 
 
 def _output_schema(df: DataFrame, partition_by: list[str] | None) -> T.StructType:
@@ -98,6 +99,11 @@ def read_published(spark: SparkSession, path: str, schema: T.StructType | None =
     return reader.load(latest)
 
 
+def source_tag(base_dir: str) -> str:
+    """Short stable tag of an input location, so tables merged from different inputs never mix."""
+    return hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Publish ``df`` as table ``name`` under the shared folder and return it read back."""
     return publish(df, table_dir(df.sparkSession, name), partition_by)
