@@ -24,19 +24,25 @@ def _q(name: str) -> Column:
 def keyword_matches(df: DataFrame, keyword: str = "diabetes", status: str | None = "COMPLETED",
                     text: str = "conditions", date: str = "completion_date") -> DataFrame:
     """Rows whose text mentions ``keyword``, whose status equals ``status`` and whose date converts."""
+    cond, d = _match(df, keyword, status, text, date)
+    return (df.where(cond)
+            .select("nct_number", _q(text), d.alias(date), F.year(d).alias("completion_year")))
+
+
+def _match(df: DataFrame, keyword: str, status: str | None, text: str, date: str):
     d = registry_date_of(df, date)
     cond = contains_ignore_case(_q(text), keyword) & d.isNotNull()
     if status is not None:
         cond = cond & (F.col("study_status") == status)
-    return (df.where(cond)
-            .select("nct_number", _q(text), d.alias(date), F.year(d).alias("completion_year")))
+    return cond, d
 
 
 def keyword_trend(df: DataFrame, keyword: str = "diabetes", status: str | None = "COMPLETED",
-                  year_name: str = "Completion_Year", count_name: str = "Diabetes_Studies") -> DataFrame:
+                  year_name: str = "Completion_Year", count_name: str = "Diabetes_Studies",
+                  text: str = "conditions", date: str = "completion_date") -> DataFrame:
     """Matching rows per completion year, ordered by year; years without matches are absent."""
-    m = keyword_matches(df, keyword, status)
-    return (m.groupBy(F.col("completion_year").alias(year_name))
+    cond, d = _match(df, keyword, status, text, date)
+    return (df.where(cond).groupBy(F.year(d).alias(year_name))
             .agg(F.count(F.lit(1)).alias(count_name)).orderBy(year_name))
 
 
