@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trialgrid.functions.columns import with_computed
 from trialgrid.functions.dates import registry_date_of
 from trialgrid.functions.text import canonical_text, normalize_token, split_items
 
@@ -89,7 +90,8 @@ def distinct_row_tokens(df: DataFrame, col: str = "conditions", keep=()) -> Data
     """Per row, the sorted distinct array of its normalized tokens (rows without tokens dropped)."""
     arr = F.filter(split_items(_q(col)), lambda p: p != "")
     toks = F.array_sort(F.array_distinct(F.transform(arr, normalize_token)))
-    return df.select(*[_q(c) for c in keep], toks.alias("tokens")).where(F.size("tokens") > 0)
+    rows = with_computed(df.where(_q(col).isNotNull()), [_q(c) for c in keep], tokens=toks)
+    return rows.where(F.size("tokens") > 0)
 
 
 def cooccurrence(df: DataFrame, col: str = "conditions") -> DataFrame:
