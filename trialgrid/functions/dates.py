@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Anchored pattern of the registry date rule; groups are year, month and day.
-REGISTRY_DATE_PATTERN = r"(?s)^(\d{4})(?:-(\d{1,2})(?:-(\d{1,2}))?)?(?:[ T].*)?$"
-OUTER_WHITE_SPACE = r"^\s+|\s+$"
+# The registry date rule as one anchored pattern over the untrimmed text.  Group 1 is the date part
+# (year, optional month, optional day); outer white space and anything after a space or 'T' are
+# allowed around it, which is the same as matching the trimmed text.
+REGISTRY_DATE_PATTERN = r"(?s)^\s*([0-9]{4}(?:-[0-9]{1,2}(?:-[0-9]{1,2})?)?)(?:[ T].*|\s*)$"
 
 
 def _as_column(col: Column | str) -> Column:
@@ -23,18 +24,13 @@ def _as_column(col: Column | str) -> Column:
 
 
 def registry_date_from_text(col: Column | str) -> Column:
-    """Text -> date under the registry date rule; null when the text does not convert."""
-    text = F.regexp_replace(_as_column(col), OUTER_WHITE_SPACE, "")
-    year = F.regexp_extract(text, REGISTRY_DATE_PATTERN, 1)
-    month = F.regexp_extract(text, REGISTRY_DATE_PATTERN, 2)
-    day = F.regexp_extract(text, REGISTRY_DATE_PATTERN, 3)
-    iso = F.concat_ws(
-        "-",
-        year,
-        F.lpad(F.when(month == "", F.lit("1")).otherwise(month), 2, "0"),
-        F.lpad(F.when(day == "", F.lit("1")).otherwise(day), 2, "0"),
-    )
-    return F.when(text.rlike(REGISTRY_DATE_PATTERN), iso.try_cast(T.DateType()))
+    """Text -> date under the registry date rule; null when the text does not convert.
+
+    One regular-expression pass extracts the date part; Spark's cast then reads ``yyyy``, ``yyyy-M``
+    and ``yyyy-M-d`` (missing parts mean 1) and rejects days that do not exist.
+    """
+    part = F.regexp_extract(_as_column(col), REGISTRY_DATE_PATTERN, 1)
+    return F.when(part != "", part.try_cast(T.DateType()))
 
 
 def registry_date(col: Column | str, data_type: T.DataType | None = None) -> Column:

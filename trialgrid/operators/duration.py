@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trialgrid.functions.columns import with_computed
 from trialgrid.functions.dates import months_between, registry_date_of
 
 PERCENTILES = (0.01, 0.05, 0.1, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99)
@@ -34,10 +35,16 @@ def valid_intervals(df: DataFrame, start: str = "start_date", end: str = "comple
 
 def durations(df: DataFrame, start: str = "start_date", end: str = "completion_date",
               keep=("nct_number",)) -> DataFrame:
-    """Per qualifying row: kept columns, both dates and duration_months."""
-    typed = valid_intervals(with_dates(df, start, end), start, end)
-    return typed.select(*[_q(c) for c in keep], _q(start), _q(end),
-                        months_between(_q(end), _q(start)).alias("duration_months"))
+    """Per qualifying row: kept columns, both dates and duration_months.
+
+    Rows missing either raw date are dropped first (a filter the Parquet scan applies); the two dates
+    are then converted once per row and reused by the validity test and the month arithmetic.
+    """
+    present = df.where(_q(start).isNotNull() & _q(end).isNotNull())
+    typed = with_computed(present, [_q(c) for c in keep],
+                          **{start: registry_date_of(df, start), end: registry_date_of(df, end)})
+    return valid_intervals(typed, start, end).select(
+        *[_q(c) for c in keep], _q(start), _q(end), months_between(_q(end), _q(start)).alias("duration_months"))
 
 
 def duration_stats(durs: DataFrame, group=(), value: str = "duration_months") -> DataFrame:
