@@ -20,10 +20,18 @@ DURATIONS = (
     f"FROM (SELECT *, {START} AS s, {COMPLETION} AS e FROM trials) WHERE s IS NOT NULL AND e IS NOT NULL AND e >= s"
 )
 
-# One current row per study of the snapshot.
+TRIALS_COLUMNS = (
+    "nct_number", "study_title", "acronym", "study_status", "conditions", "interventions", "sponsor",
+    "collaborators", "enrollment", "funder_type", "study_type", "study_design", "phases", "start_date",
+    "completion_date", "last_update_posted",
+)
+
+# One current row per study of the snapshot; remaining ties go to the smallest whole row (nulls first).
 SNAPSHOT_DEDUP = (
     "SELECT * EXCLUDE (__rn) FROM (SELECT *, row_number() OVER (PARTITION BY nct_number ORDER BY "
-    f"{LAST_UPDATE} DESC NULLS LAST, study_status ASC NULLS LAST) AS __rn FROM trials) WHERE __rn = 1"
+    f"{LAST_UPDATE} DESC NULLS LAST, study_status ASC NULLS LAST, "
+    + ", ".join(f"{c} ASC NULLS FIRST" for c in TRIALS_COLUMNS)
+    + ") AS __rn FROM trials) WHERE __rn = 1"
 )
 
 # Live studies rebuilt from the change feed.
