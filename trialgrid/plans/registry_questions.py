@@ -49,6 +49,15 @@ def null_profile_all_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.null_profile(trials(spark, base_dir), None, with_empty=True)
 
 
+NULL_PROFILE_ALL_COLUMNS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, (count(*) FILTER (WHERE {c} IS NULL))::BIGINT AS null_count, "
+    f"round(100.0 * count(*) FILTER (WHERE {c} IS NULL) / nullif(count(*), 0), 1)::DOUBLE AS null_pct, "
+    + (f"(count(*) FILTER (WHERE {c} = ''))::BIGINT" if c != "enrollment" else "0::BIGINT")
+    + " AS empty_count FROM trials"
+    for c in sql.TRIALS_COLUMNS
+)
+
+
 def registry_schema_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Loaded versus expected column types, with the count of values that will not convert."""
     return quality.schema_check(trials(spark, base_dir), EXPECTED_TYPES)

@@ -99,6 +99,13 @@ def sponsor_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     return sponsors.sponsor_name_variants(trials(spark, base_dir))
 
 
+SPONSOR_NAME_VARIANTS_SQL = (
+    f"SELECT {sql.canonical('sponsor')} AS canonical, count(*)::BIGINT AS variants, sum(n)::BIGINT AS rows, "
+    "arg_min(sponsor, (-n, sponsor)) AS most_common FROM (SELECT sponsor, count(*) AS n FROM trials "
+    "WHERE sponsor IS NOT NULL GROUP BY 1) GROUP BY 1 HAVING count(*) > 1"
+)
+
+
 # ---- conditions -------------------------------------------------------------------------------------
 
 def condition_yearly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -134,11 +141,23 @@ def top_conditions_canonical(spark: SparkSession, base_dir: str) -> DataFrame:
     return frequency.canonical_frequency(trials(spark, base_dir))
 
 
+TOP_CONDITIONS_CANONICAL_SQL = (
+    f"SELECT {sql.canonical('p')} AS Condition, count(*)::BIGINT AS Frequency FROM ({sql.PIECES}) "
+    f"WHERE {sql.canonical('p')} <> '' GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 10"
+)
+
+
 def condition_variant_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Condition spellings that a stricter normalization would merge."""
     return frequency.variant_groups(trials(spark, base_dir))
 
 
+CONDITION_VARIANT_GROUPS_SQL = (
+    f"SELECT {sql.canonical('p')} AS canonical, count(DISTINCT p)::BIGINT AS variants, count(*)::BIGINT AS mentions "
+    f"FROM ({sql.PIECES}) GROUP BY 1 HAVING count(DISTINCT p) > 1"
+)
+
+
 def distinct_conditions_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """HyperLogLog estimate of the number of distinct normalized conditions."""
     return frequency.approx_distinct_tokens(trials(spark, base_dir))
@@ -328,6 +347,14 @@ def categorical_value_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.categorical_audit(trials(spark, base_dir), ["study_status", "study_type", "funder_type"])
 
 
+CATEGORICAL_VALUE_AUDIT_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS raw_value, count(*)::BIGINT AS rows, "
+    f"nullif(upper({sql.outer_trimmed(c)}), '') AS canonical, "
+    f"coalesce({c} = nullif(upper({sql.outer_trimmed(c)}), ''), false) AS is_canonical FROM trials GROUP BY {c}"
+    for c in ("study_status", "study_type", "funder_type")
+)
+
+
 def study_counts_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows by study type and status with per-type subtotals and a grand total."""
     return design.study_counts_rollup(trials(spark, base_dir))
@@ -344,11 +371,28 @@ def intervention_kind_frequency(spark: SparkSession, base_dir: str) -> DataFrame
     return design.intervention_kinds(_dedup(spark, base_dir))
 
 
+INTERVENTION_KIND_FREQUENCY_SQL = (
+    "SELECT kind, count(*)::BIGINT AS mentions, count(DISTINCT r)::BIGINT AS studies FROM (SELECT r, "
+    "trim(CASE WHEN position(': ' IN p) > 0 THEN p[1:position(': ' IN p) - 1] ELSE p END, ' ') AS kind FROM "
+    f"(SELECT row_number() OVER () AS r, unnest(string_split(interventions, '|')) AS p FROM ({sql.SNAPSHOT_DEDUP}) "
+    "WHERE interventions IS NOT NULL) WHERE p <> '') GROUP BY 1"
+)
+
+
 def design_attribute_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Studies per design attribute and value."""
     return design.design_attributes(_dedup(spark, base_dir))
 
 
+DESIGN_ATTRIBUTE_FREQUENCY_SQL = (
+    "SELECT attribute, value, count(DISTINCT r)::BIGINT AS studies FROM (SELECT r, "
+    "trim(CASE WHEN position(': ' IN p) > 0 THEN p[1:position(': ' IN p) - 1] ELSE p END, ' ') AS attribute, "
+    "CASE WHEN position(': ' IN p) > 0 THEN trim(p[position(': ' IN p) + 2:], ' ') END AS value FROM "
+    f"(SELECT row_number() OVER () AS r, unnest(string_split(study_design, '|')) AS p FROM ({sql.SNAPSHOT_DEDUP}) "
+    "WHERE study_design IS NOT NULL) WHERE p <> '') GROUP BY 1, 2"
+)
+
+
 def phase_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Studies per single trial phase."""
     return design.phase_counts(_dedup(spark, base_dir))

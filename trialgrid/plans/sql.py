@@ -41,3 +41,23 @@ CURRENT_STATE = (
     "ORDER BY posted_at DESC, revision DESC, update_id DESC) AS __rn FROM trial_updates) "
     "WHERE __rn = 1 AND action <> 'DELETE'"
 )
+
+# Java's Unicode white space class, written for DuckDB's regular expressions.
+WHITE_SPACE = r"[\s\p{Z}\x{0085}\x{000B}]"
+
+
+def canonical(expr: str) -> str:
+    """Unicode white space runs made one space, outer white space removed, lower-cased."""
+    folded = f"regexp_replace({expr}, '{WHITE_SPACE}+', ' ', 'g')"
+    return f"lower(regexp_replace({folded}, '^{WHITE_SPACE}+|{WHITE_SPACE}+$', '', 'g'))"
+
+
+def outer_trimmed(expr: str) -> str:
+    return f"regexp_replace({expr}, '^{WHITE_SPACE}+|{WHITE_SPACE}+$', '', 'g')"
+
+
+# Non-empty raw pieces of the conditions lists.
+PIECES = (
+    "SELECT p FROM (SELECT unnest(string_split(conditions, '|')) AS p FROM trials WHERE conditions IS NOT NULL) "
+    "WHERE p <> ''"
+)
