@@ -49,6 +49,17 @@ def test_merge_ignores_batching_and_replays(spark, odd_dir):
     assert rows_equal(got.collect(), want)
 
 
+def test_merge_with_compaction(spark, odd_dir):
+    t = _trials(spark, odd_dir)
+    want = dedup.latest_snapshot_rows(t).collect()
+    path = f"{shared_root(spark)}/tests/compact-{uuid.uuid4().hex[:8]}"
+    parts = t.randomSplit([0.3, 0.3, 0.4], seed=8)
+    for b in (parts[0], parts[1], parts[1], parts[2], parts[0]):
+        got = merge_into(b, path, dedup.latest_snapshot_rows, compact_every=2)
+        assert got.count() == got.select("nct_number").distinct().count()
+    assert rows_equal(got.collect(), want)
+
+
 def test_feed_state_ignores_arrival_order(spark, odd_dir):
     feed = spark.read.parquet(f"{odd_dir}/trial_updates.parquet")
     want = dedup.current_state(feed).collect()

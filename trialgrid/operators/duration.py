@@ -90,6 +90,7 @@ def active_per_month(durs: DataFrame, start: str = "start_date", end: str = "com
         F.struct(after.alias("month_start"), F.lit(-1).alias("d")),
     )))
     per_month = deltas.groupBy("month_start").agg(F.sum("d").cast(T.LongType()).alias("delta"))
+    # Bounds come from the per-month table itself, so the scan and its shuffle are shared.
     bounds = per_month.agg(F.min("month_start").alias("lo"), F.max("month_start").alias("hi"))
     months = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("interval 1 month"))).alias("month_start"))
     w = Window.orderBy("month_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -120,9 +120,10 @@ def heavy_hitters(df: DataFrame, col: str = "conditions", share: float = 0.005)
     """Tokens holding at least ``share`` of all mentions, with their counts.
 
     Counts are exact: partial aggregation shrinks each task's tokens to one count per distinct token
-    before the shuffle; the mention total is a keyless aggregate used as a scalar subquery.
+    before the shuffle; the mention total is summed from those counts as a scalar subquery, so both
+    read the same shuffle output and the table is scanned once.
     """
     tokens = explode_tokens(df, col)
     counts = tokens.groupBy("Condition").agg(F.count(F.lit(1)).alias("mentions"))
-    total = tokens.agg(F.count(F.lit(1))).scalar()
+    total = counts.agg(F.sum("mentions")).scalar()
     return counts.where(F.col("mentions") >= total * F.lit(share)).select("Condition", "mentions")

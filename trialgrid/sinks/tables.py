@@ -65,9 +65,28 @@ def publish(
     schema: T.StructType | None = None,
 ) -> DataFrame:
     """Write ``df`` as a new version of the table at ``path`` and return the table read back."""
+    return publish_as(df, path, partition_by, fmt, schema)
+
+
+def publish_as(
+    df: DataFrame,
+    path: str,
+    partition_by: list[str] | None = None,
+    fmt: str = "parquet",
+    schema: T.StructType | None = None,
+    version: str | None = None,
+) -> DataFrame:
+    """``publish`` with an explicit version name (names sort by time; the newest is the table).
+
+    A partitioned write is rebalanced on its partition columns first: adaptive execution then splits a
+    heavy partition value across tasks and merges small ones, so no task writes a skewed share and no
+    partition folder fills with tiny files.
+    """
     spark = df.sparkSession
-    version = _new_version()
+    version = version or _new_version()
     staging = f"{path}/staging/{version}"
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -9,9 +9,13 @@ has no further effect.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from trialgrid.functions.csv_text import EXPORT_COLUMNS
+from trialgrid.operators.dedup import latest_snapshot_rows
 from trialgrid.plans.export_jobs import apply_export_lines
+from trialgrid.sinks.merge import read_merged
 from trialgrid.sources.export_files import lines_of_files
 
 
@@ -26,3 +30,9 @@ def start_export_stream(spark: SparkSession, folder: str, registry_path: str, qu
     writer = (files.select("value", "_metadata").writeStream.queryName("export_files_load")
               .option("checkpointLocation", checkpoint).foreachBatch(handle))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def registry_table(spark: SparkSession, registry_path: str) -> DataFrame:
+    """The registry table the stream maintains: one row per study."""
+    schema = ", ".join(f"{c} {'bigint' if c == 'enrollment' else 'string'}" for c in EXPORT_COLUMNS)
+    return read_merged(spark, registry_path, T._parse_datatype_string(schema), latest_snapshot_rows)
