@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trialgrid.sinks.tables import ensure_checkpoint_dir
+
 
 def _ensure_checkpoint_dir(df: DataFrame) -> None:
-    from trialgrid.sinks.tables import shared_root
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(f"{shared_root(df.sparkSession)}/rdd-checkpoints")
+    ensure_checkpoint_dir(df.sparkSession)
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:

@@ -34,6 +34,13 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``checkpoint()`` at the shared folder unless the session already names one."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_root(spark)}/rdd-checkpoints")
+
+
 def table_dir(spark: SparkSession, name: str, root: str | None = None) -> str:
     return f"{(root or shared_root(spark))}/tables/{name}"
 

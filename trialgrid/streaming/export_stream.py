@@ -1,7 +1,7 @@
 """Streaming load of export files landing in a folder.
 
-Each landing file is read whole (one row per file), so a micro-batch always holds complete files and
-quoted line breaks never straddle batches.  The file source's checkpoint records which files were
+The file source takes whole files into each micro-batch (its lines read in parallel, numbered per
+file), so quoted line breaks never straddle batches.  The file source's checkpoint records which files were
 taken; the registry and quarantine merges are keyed and idempotent, so a batch replayed after a stop
 has no further effect.
 """
@@ -16,16 +16,16 @@ from trialgrid.functions.csv_text import EXPORT_COLUMNS
 from trialgrid.operators.dedup import latest_snapshot_rows
 from trialgrid.plans.export_jobs import apply_export_lines
 from trialgrid.sinks.merge import read_merged
-from trialgrid.sources.export_files import lines_of_files
+from trialgrid.sources.export_files import number_lines
 
 
 def start_export_stream(spark: SparkSession, folder: str, registry_path: str, quarantine_path: str,
                         checkpoint: str, files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
-    files = (spark.readStream.option("wholetext", True).option("maxFilesPerTrigger", files_per_batch)
+    files = (spark.readStream.option("lineSep", "\n").option("maxFilesPerTrigger", files_per_batch)
              .format("text").load(folder))
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        apply_export_lines(lines_of_files(batch), registry_path, quarantine_path)
+        apply_export_lines(number_lines(batch), registry_path, quarantine_path)
 
     writer = (files.select("value", "_metadata").writeStream.queryName("export_files_load")
               .option("checkpointLocation", checkpoint).foreachBatch(handle))
