@@ -1,26 +1,30 @@
 """Joining a large table with a small per-group summary of itself.
 
 Two-level scans (per file chunk, per study time bucket) compute a summary row per group, derive values
-over the summaries, and join them back.  The summary is written once to the checkpoint folder (so the
-large input is not scanned again to rebuild it) and counted: up to ``max_rows`` rows it is broadcast and
-the large side keeps its partitioning; beyond that an ordinary shuffle join is used.
+over the summaries, and join them back.  The summary is written once as a table under the shared
+folder (so the large input is not scanned again to rebuild it) and counted from its file footers: up to
+``max_rows`` rows it is broadcast and the large side keeps its partitioning; beyond that an ordinary
+shuffle join is used.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialgrid.sinks.tables import ensure_checkpoint_dir
+from trialgrid.sinks.tables import shared_root
 
 # Largest summary table sent to every executor.
 SUMMARY_BROADCAST_ROWS = 2_000_000
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """``df`` written to the checkpoint folder and read back, with its lineage cut."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    """``df`` written once as a Parquet table under the shared folder and read back, lineage cut."""
+    path = f"{shared_root(df.sparkSession)}/summaries/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def join_summary(big: DataFrame, summary: DataFrame, on: list[str], how: str = "inner",
