@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialgrid.operators import dedup, design, duration, frequency, quality, sponsors, trend
+from trialgrid.operators import activity, dedup, design, duration, frequency, quality, sponsors, trend
 from trialgrid.plans import sql
 from trialgrid.plans.common import DATE_TEXT_COLUMNS, keywords, trials
 from trialgrid.sinks.tables import write_table
@@ -431,3 +431,58 @@ PREPARED_TRIALS_PARTITIONED_WRITE_SQL = (
     f"year({sql.COMPLETION})::INTEGER AS completion_year FROM trials"
 )
 
+
+
+# ---- activity and follow-up ------------------------------------------------------------------------
+
+def sponsor_yearly_starts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Studies started per lead sponsor and start year, for sponsor activity trends."""
+    return activity.sponsor_yearly_starts(_dedup(spark, base_dir))
+
+
+SPONSOR_YEARLY_STARTS_SQL = (
+    f"SELECT sponsor, year(s)::INTEGER AS start_year, count(*)::BIGINT AS studies FROM "
+    f"(SELECT sponsor, {sql.START} AS s FROM ({sql.SNAPSHOT_DEDUP})) WHERE sponsor IS NOT NULL AND s IS NOT NULL "
+    "GROUP BY 1, 2"
+)
+
+
+def condition_first_seen(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first start year in which each normalized condition appears, for emerging-condition reports."""
+    return activity.condition_first_seen(trials(spark, base_dir))
+
+
+CONDITION_FIRST_SEEN_SQL = (
+    f"WITH y AS ({CONDITION_YEARLY_COUNTS_SQL}) "
+    "SELECT Condition, min(start_year) AS first_start_year, "
+    "(SELECT mentions FROM y y2 WHERE y2.Condition = y.Condition AND y2.start_year = min(y.start_year)) AS first_year_mentions, "
+    "sum(mentions)::BIGINT AS total_mentions FROM y GROUP BY Condition"
+)
+
+
+def open_study_staleness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Open studies by status and years since their last update, to find records to chase."""
+    return activity.open_study_staleness(_dedup(spark, base_dir))
+
+
+OPEN_STUDY_STALENESS_SQL = (
+    f"WITH d AS (SELECT upper(trim(study_status)) AS st, {sql.LAST_UPDATE} AS u FROM ({sql.SNAPSHOT_DEDUP})) "
+    "SELECT st AS study_status, floor(date_diff('day', u, (SELECT max(u) FROM d)) / 365)::INTEGER AS years_since_update, "
+    "count(*)::BIGINT AS studies FROM d WHERE u IS NOT NULL AND st IN "
+    "('NOT_YET_RECRUITING', 'RECRUITING', 'ENROLLING_BY_INVITATION', 'ACTIVE_NOT_RECRUITING') GROUP BY 1, 2"
+)
+
+
+def enrollment_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Studies enrolling at least 100 times the median of their phase and study type, for review."""
+    return activity.enrollment_outliers(_dedup(spark, base_dir))
+
+
+ENROLLMENT_OUTLIERS_SQL = (
+    f"WITH p AS (SELECT * FROM ({sql.SNAPSHOT_DEDUP}) WHERE enrollment > 0), "
+    "g AS (SELECT phases, study_type, quantile_cont(enrollment::DOUBLE, 0.5) AS m FROM p GROUP BY 1, 2 "
+    "HAVING count(*) >= 5) "
+    "SELECT p.nct_number, p.phases, p.study_type, p.enrollment, g.m AS group_median, p.enrollment / g.m AS ratio "
+    "FROM p JOIN g ON p.phases IS NOT DISTINCT FROM g.phases AND p.study_type IS NOT DISTINCT FROM g.study_type "
+    "WHERE p.enrollment >= 100 * g.m"
+)
