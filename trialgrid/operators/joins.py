@@ -21,8 +21,11 @@ SUMMARY_BROADCAST_ROWS = 2_000_000
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """``df`` written once as a Parquet table under the shared folder and read back, lineage cut."""
-    path = f"{shared_root(df.sparkSession)}/summaries/{uuid.uuid4().hex}"
+    """``df`` written once as a Parquet table under the shared folder and read back, lineage cut.
+
+    For summaries joined back to their source and for intermediates read by several branches of a plan.
+    """
+    path = f"{shared_root(df.sparkSession)}/intermediate/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
