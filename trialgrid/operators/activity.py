@@ -8,7 +8,7 @@ joins against.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,3 +66,13 @@ def enrollment_outliers(dedup: DataFrame, factor: float = 100.0, min_reported: i
     joined = pos.join(groups, cond).where(F.col("enrollment") >= F.lit(factor) * F.col("group_median"))
     return joined.select("nct_number", *keys, "enrollment", "group_median",
                          (F.col("enrollment") / F.col("group_median")).alias("ratio"))
+
+
+def funder_status_mix(dedup: DataFrame) -> DataFrame:
+    """Studies per funder type (as stored) and status (spaces trimmed, upper-cased), with the status's
+    share of the funder type's studies.  Shares come from a window over the aggregated table, which has
+    one row per (funder type, status)."""
+    status = F.upper(F.trim(F.col("study_status")))
+    counts = dedup.groupBy("funder_type", status.alias("study_status")).agg(F.count(F.lit(1)).alias("studies"))
+    total = F.sum("studies").over(Window.partitionBy("funder_type"))
+    return counts.withColumn("share", (F.col("studies") / total).cast(T.DoubleType()))

@@ -132,3 +132,15 @@ SNAPSHOT_FEED_RECONCILIATION_SQL = (
 def merge_snapshot_batch(batch: DataFrame, registry_path: str) -> DataFrame:
     """Merge snapshot rows into the registry table at ``registry_path``: newest record per study wins."""
     return merge_into(batch, registry_path, dedup.latest_snapshot_rows)
+
+
+def feed_update_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Studies with two or more updates posted on one day, to find feed loops and data-entry storms."""
+    return feed.update_bursts(trial_updates(spark, base_dir))
+
+
+FEED_UPDATE_BURSTS_SQL = (
+    "SELECT nct_number, (posted_at AT TIME ZONE 'UTC')::DATE AS day, count(*)::BIGINT AS updates, "
+    "(count(*) FILTER (WHERE action = 'DELETE'))::BIGINT AS deletes "
+    "FROM (SELECT DISTINCT update_id, nct_number, posted_at, action FROM trial_updates) GROUP BY 1, 2 HAVING count(*) >= 2"
+)

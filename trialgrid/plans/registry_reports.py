@@ -486,3 +486,15 @@ ENROLLMENT_OUTLIERS_SQL = (
     "FROM p JOIN g ON p.phases IS NOT DISTINCT FROM g.phases AND p.study_type IS NOT DISTINCT FROM g.study_type "
     "WHERE p.enrollment >= 100 * g.m"
 )
+
+
+def funder_status_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each status among the studies of each funder type, to compare outcomes across funders."""
+    return activity.funder_status_mix(_dedup(spark, base_dir))
+
+
+FUNDER_STATUS_MIX_SQL = (
+    "SELECT funder_type, study_status, studies, studies / sum(studies) OVER (PARTITION BY funder_type) AS share "
+    "FROM (SELECT funder_type, upper(trim(study_status)) AS study_status, count(*)::BIGINT AS studies "
+    f"FROM ({sql.SNAPSHOT_DEDUP}) GROUP BY 1, 2)"
+)
