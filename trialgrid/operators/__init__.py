@@ -1 +1,2 @@
-"""Reusable DataFrame -> DataFrame operators.  All are lazy; none collects data to the driver."""
+"""Reusable DataFrame -> DataFrame operators.  Results stay distributed; only bounded values (scalars,
+row counts, the names of keys too large for one task) reach the driver."""

@@ -2,12 +2,12 @@
 
 A plain window partitioned by the key sends every row of a key to one task; a study with a third of
 the feed would make that task hold a third of the data.  Keys with more than ``hot_rows`` rows are
-found first with a partially aggregated count; there are at most rows / ``hot_rows`` of them, so
-their names are brought to the driver and rows are split on membership.  Ordinary keys use the window.  Rows of hot keys are
-split into time buckets of their leading order column: the window runs per (key, bucket), and the
-first row of a bucket takes its predecessor from the last row of the key's previous non-empty bucket
-(and the last row its successor from the next bucket's first).  Those come from one summary row per
-(key, bucket), a table bounded by the hot keys times the buckets of the time span.
+found first with a partially aggregated count; there are at most rows / ``hot_rows`` of them, so their
+names are brought to the driver and rows are split on membership.  Ordinary keys use the window.  Rows
+of hot keys are split into time buckets of their leading order column: the window runs per (key,
+bucket), and the first row of a bucket takes its predecessor from the last row of the key's previous
+non-empty bucket (and the last row its successor from the next bucket's first).  Those come from one
+summary row per (key, bucket), a table bounded by the hot keys times the buckets of the time span.
 """
 
 from __future__ import annotations
