@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trialgrid.operators.joins import materialize
 from trialgrid.sinks.tables import ensure_checkpoint_dir
 
 
@@ -21,30 +22,38 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     """Component of every node: the smallest node name reachable from it.
 
     Alternating large-star / small-star rounds (Kiveris et al., 2014) turn each component into a star
-    around its minimum in O(log^2 n) rounds; each round is a grouped minimum and a join on the node
-    key, so a node with very many neighbours is aggregated partially and joined with skew handling.
+    around its minimum in O(log^2 n) rounds.  Each node's smallest neighbour is written before the edges
+    are joined with it, so both join sides are shuffled and adaptive execution can split the edges of a
+    node with very many neighbours.  Raises ``RuntimeError`` if the stars are not final after ``max_rounds``.
     ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst``.
     """
-    _ensure_checkpoint_dir(edges)
-    e = edges.where(F.col("src") != F.col("dst")).select(
-        F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    def star(pairs: DataFrame) -> DataFrame:
+        return materialize(pairs.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
+
+    def canonical(pairs: DataFrame, a: str, b: str) -> DataFrame:
+        return pairs.where(F.col(a) != F.col(b)).select(
+            F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct()
+
+    def state(pairs: DataFrame):
+        return tuple(pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+
+    e = materialize(canonical(edges, "src", "dst"))
+    seen = state(e)
+    for _ in range(max_rounds if seen[0] else 0):
         both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        m = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = (both.join(m, "u").where(F.col("v") > F.col("u"))
-                 .select(F.greatest("v", "m").alias("u"), F.least("v", "m").alias("v")))
-        large = large.where(F.col("u") != F.col("v")).distinct()
-        m2 = large.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        small = large.join(m2, "u").select(F.col("v").alias("a"), F.col("m").alias("b")).unionByName(
-            m2.select(F.col("u").alias("a"), F.col("m").alias("b")))
-        nxt = (small.where(F.col("a") != F.col("b"))
-               .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct().checkpoint())
-        changed = not (nxt.exceptAll(e).isEmpty() and e.exceptAll(nxt).isEmpty())
-        e = nxt
-        if not changed:
+        large = materialize(canonical(both.join(star(both), "u").where(F.col("v") > F.col("u")), "v", "m"))
+        m = star(large)
+        small = large.join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b")).unionByName(
+            m.select(F.col("u").alias("a"), F.col("m").alias("b")))
+        e = materialize(canonical(small, "a", "b"))
+        before, seen = seen, state(e)
+        if seen == before:
             break
-    star = e.groupBy("u").agg(F.min("v").alias("component"))
-    labelled = nodes.join(star, nodes["node"] == star["u"], "left").select(
+    else:
+        if seen[0]:
+            raise RuntimeError(f"components not final after {max_rounds} rounds")
+    centre = e.groupBy("u").agg(F.min("v").alias("component"))
+    labelled = nodes.join(centre, nodes["node"] == centre["u"], "left").select(
         "node", F.coalesce("component", "node").alias("component"))
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labelled.join(sizes, "component").select("node", "component", "size")
