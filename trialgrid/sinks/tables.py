@@ -51,6 +51,12 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of the files under ``path``."""
+    fs, jpath = _fs(spark, path)
+    return fs.getContentSummary(jpath).getLength()
+
+
 def _new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
