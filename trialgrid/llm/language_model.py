@@ -20,9 +20,10 @@ from trialgrid.llm import tokens
 from trialgrid.llm.blocks import rows_of
 from trialgrid.operators.joins import materialize
 
-BATCH_TOKENS = 3_000_000
-PART_ENTRIES = 3_000_000
-# Replies up to this many bytes are sent to every task; beyond it batches are joined by shuffle.
+BATCH_TOKENS = 2_000_000
+PART_ENTRIES = 1_500_000
+# Word replies up to this many bytes are sent to every task; larger ones, and the always larger pair
+# replies, meet their batches in a shuffle.
 BROADCAST_BYTES = 64_000_000
 # Counts up to this one are discounted.
 RELIABLE = 5
@@ -116,12 +117,12 @@ def totals(table: DataFrame) -> list[int]:
     return [int(x or 0) for x in row]
 
 
-def with_replies(batches: DataFrame, table: DataFrame, name: str) -> DataFrame:
+def with_replies(batches: DataFrame, table: DataFrame, name: str, broadcast_bytes: int = 0) -> DataFrame:
     """``batches`` with the answers of all parts of ``table`` to each, in an array ordered by part."""
     answers = table.where("batch is not null")
     size = answers.agg(F.sum(F.length("reply"))).first()[0] or 0
     own = answers.groupBy("batch").agg(F.sort_array(F.collect_list(F.struct("part", "reply"))).alias(name))
-    return batches.join(F.broadcast(own) if size <= BROADCAST_BYTES else own, "batch")
+    return batches.join(F.broadcast(own) if size <= broadcast_bytes else own.hint("merge"), "batch")
 
 
 def count_words(batches: DataFrame, parts: int) -> DataFrame:
@@ -266,9 +267,9 @@ def score_texts(documents: DataFrame, learn: Column) -> DataFrame:
     words = materialize(count_words(batches, int(1 + entries // PART_ENTRIES)))
     total, distinct, *seen = totals(words)
     unigrams = Unigrams(total, distinct, seen)
-    known = with_replies(batches, words, "word_replies")
+    known = with_replies(batches, words, "word_replies", BROADCAST_BYTES)
     tokens_read = batches.agg(F.sum(F.length("codes"))).first()[0] or 0
-    parts = int(1 + tokens_read // (2 * PART_ENTRIES))
+    parts = int(1 + tokens_read // (4 * PART_ENTRIES))
     pairs = materialize(count_pairs(known, unigrams, parts))
     factor = discounts(totals(pairs)[2:])
 
