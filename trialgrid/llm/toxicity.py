@@ -26,6 +26,8 @@ TERM = re.compile(r"\w+")
 # Bounds of what is sent to every task: labelled examples and vocabulary.
 MAX_EXAMPLES = 20_000
 MAX_TERMS = 5_000
+# Examples whose own neighbours calibrate the votes, evenly spaced among all.
+MAX_CALIBRATION = 4_000
 NEIGHBOURS = 15
 BLOCK = 128
 
@@ -44,20 +46,24 @@ class ExampleIndex:
         self.keys = np.array([v[0] for v in vectors], np.int64)
         self.labels = np.array([v[2] for v in vectors], float)
         self.blocks = -(-len(vectors) // BLOCK)
-        lists: list[list] = [[] for _ in self.idf]
-        for n, (_, (terms, weights), _) in enumerate(vectors):
-            for t, w in zip(terms, weights, strict=True):
-                lists[t].append((n, w))
-        self.ids = [np.array([n for n, _ in x], np.int64) for x in lists]
-        self.weights = [np.array([w for _, w in x]) for x in lists]
-        self.bounds = np.zeros((len(lists), self.blocks))
-        for t, (ids, weights) in enumerate(zip(self.ids, self.weights, strict=True)):
-            np.maximum.at(self.bounds[t], ids // BLOCK, weights)
-        self.cuts = [np.searchsorted(ids, np.arange(self.blocks + 1) * BLOCK) for ids in self.ids]
+        # Per block: the row of each word in the block's table (-1: unused there), and the table of weights.
+        self.bounds = np.zeros((len(self.idf), self.blocks))
+        self.rows = np.full((self.blocks, len(self.idf)), -1, np.int32)
+        self.tables = []
+        for b in range(self.blocks):
+            some = vectors[b * BLOCK:(b + 1) * BLOCK]
+            used = np.unique(np.concatenate([v[0] for _, v, _ in some]))
+            self.rows[b, used] = np.arange(len(used))
+            table = np.zeros((len(used), BLOCK), np.float32)
+            for n, (_, (terms, weights), _) in enumerate(some):
+                table[self.rows[b, terms], n] = weights
+            self.tables.append(table)
+            self.bounds[used, b] = table.max(1)
         self.levels = np.array([0.0, 1.0])
         self.rates = np.array([self.base_rate, self.base_rate])
-        votes = [self.vote(*self.nearest(*v[1], without=n)) for n, v in enumerate(vectors)]
-        self.calibrate(np.array(votes), self.labels)
+        asked = np.unique(np.linspace(0, len(vectors) - 1, MAX_CALIBRATION).astype(int)) if vectors else np.zeros(0, int)
+        votes = [self.vote(*self.nearest(*vectors[n][1], without=n)) for n in asked]
+        self.calibrate(np.array(votes), self.labels[asked])
 
     def vector(self, counts: Counter) -> tuple[np.ndarray, np.ndarray]:
         """Numbers and weights of the vocabulary's words in a text: (1 + log tf) * idf, of unit length."""
@@ -67,16 +73,14 @@ class ExampleIndex:
         return terms, weights / math.sqrt(weights @ weights) if len(terms) else weights
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """(examples, cosines) of the ``k`` nearest with a cosine above 0, ties to the smaller number."""
+        """(examples, cosines) of the ``k`` nearest with a cosine above 0; of equally near ones, any."""
         bound = weights @ self.bounds[terms] if len(terms) else np.zeros(0)
         found, scores = np.zeros(0, np.int64), np.zeros(0)
         for b in np.argsort(-bound, kind="stable"):
-            if bound[b] <= 0 or len(found) == k and bound[b] < scores[-1]:
+            if bound[b] <= 0 or len(found) == k and bound[b] <= scores[-1] + 1e-6:
                 break
-            sums = np.zeros(BLOCK)
-            for t, w in zip(terms, weights, strict=True):
-                a, z = self.cuts[t][b], self.cuts[t][b + 1]
-                sums[self.ids[t][a:z] - b * BLOCK] += w * self.weights[t][a:z]
+            rows = self.rows[b, terms]
+            sums = weights[rows >= 0] @ self.tables[b][rows[rows >= 0]]
             if 0 <= without - b * BLOCK < BLOCK:
                 sums[without - b * BLOCK] = 0
             here = np.flatnonzero(sums > 0)
