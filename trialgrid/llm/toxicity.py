@@ -128,8 +128,8 @@ def terms_of(text: str, wanted) -> list[str]:
 def chosen_terms(examples: DataFrame) -> list[str]:
     """The ``MAX_TERMS`` words that tell toxic examples (``text``, ``toxic``) apart best.
 
-    By the chi-squared statistic of using the word at least once; words under 25, or in fewer than 3
-    examples, say too little.
+    By the chi-squared statistic of using the word at least once; words under 45, as chance gives them,
+    or used as often in good texts as in toxic ones say too little.
     """
     def used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
@@ -148,7 +148,7 @@ def chosen_terms(examples: DataFrame) -> list[str]:
         F.sum("n").alias("n"), F.sum(F.col("n") * F.col("toxic")).alias("a"))
     a, n = F.col("a").cast("double"), F.col("n").cast("double")
     chi = total * F.pow(a * good - (n - a) * bad, 2) / (n * (total - n) * float(bad) * good)
-    best = uses.where((F.col("n") >= 3) & (F.col("n") < total)).withColumn("chi", chi).where("chi >= 25")
+    best = uses.where((F.col("n") >= 3) & (F.col("n") < total)).withColumn("chi", chi).where("chi >= 45 and a >= 0.5 * n")
     return [r["term"] for r in best.orderBy(F.desc("chi"), "term").limit(MAX_TERMS).collect()]
 
 
