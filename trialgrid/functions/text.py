@@ -37,8 +37,12 @@ def normalize_token(col: Column | str) -> Column:
 
 
 def canonical_text(col: Column | str) -> Column:
-    """Stricter normal form: white space runs made one space, outer white space removed, lower-cased."""
-    folded = F.regexp_replace(_as_column(col), UNICODE_WHITE_SPACE_RUN, " ")
+    """Stricter normal form: white space runs made one space, outer white space removed, lower-cased.
+
+    Each character is lower-cased by itself; ``lower`` alone would treat a final sigma and a dotted capital I
+    by their surroundings.
+    """
+    folded = F.translate(F.regexp_replace(_as_column(col), UNICODE_WHITE_SPACE_RUN, " "), "Σİ", "σi")
     return F.lower(F.regexp_replace(folded, UNICODE_OUTER_WHITE_SPACE, ""))
 
 

@@ -66,7 +66,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     rank(v) = (1 - d) / N + d * (sum over neighbours u of rank(u) * w(u, v) / W(u) + D / N), where W(u) is
     u's total edge weight and D the rank held by nodes without edges.  ``nodes`` has ``node``;
     ``edges`` has ``a``, ``b`` and ``w`` (each undirected edge once).  Iterates from the uniform vector
-    until no rank moves by more than ``tol``.
+    until no rank moves by more than ``tol``; raises ``RuntimeError`` if ``max_iter`` rounds do not get there.
 
     Nodes without edges receive no flow, so they all hold the same rank, which follows a scalar
     recurrence computed on the driver from two counts; only linked nodes are iterated, each round being
@@ -109,5 +109,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
             F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
         if max(delta or 0.0, abs(isolated_rank - prev_iso) if n_isolated else 0.0) <= tol:
             break
+    else:
+        raise RuntimeError(f"ranks still move by more than {tol} after {max_iter} rounds")
     isolated = nodes.join(linked, "node", "left_anti").select("node", F.lit(isolated_rank).alias("rank"))
     return ranks.unionByName(isolated)

@@ -29,8 +29,8 @@ def _durations(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- views ------------------------------------------------------------------------------------------
 
 def temp_view(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Register the prepared registry as view Clinical_trials."""
-    return views.register(_prepared(spark, base_dir), "Clinical_trials")
+    """Register the prepared registry as view prepared_registry."""
+    return views.register(_prepared(spark, base_dir), "prepared_registry")
 
 
 TEMP_VIEW_SQL = (
@@ -41,20 +41,19 @@ TEMP_VIEW_SQL = (
 
 def view_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Read the view back under another spelling of its name."""
-    views.register(_prepared(spark, base_dir), "Clinical_trials")
-    return views.view_scan(spark, "Clinical_Trials")
+    views.register(_prepared(spark, base_dir), "prepared_registry")
+    return views.view_scan(spark, "Prepared_Registry")
 
 
 VIEW_SCAN_SQL = TEMP_VIEW_SQL
 
 
 def derived_view(spark: SparkSession, base_dir: str) -> DataFrame:
-    """A view of exploded conditions defined in SQL over the registry view, then queried."""
-    views.register(_prepared(spark, base_dir), "Clinical_trials")
-    views.derived_view(spark, "exploded_conditions",
-                       "SELECT lower(trim(c)) AS Condition FROM Clinical_trials "
-                       "LATERAL VIEW explode(split(conditions, '\\\\|', -1)) t AS c WHERE c != ''")
-    return spark.sql("SELECT Condition, count(*) AS Frequency FROM exploded_conditions GROUP BY Condition")
+    """Mentions per condition as a view defined over a view of the registry's condition tokens."""
+    prepared = views.register(_prepared(spark, base_dir), "prepared_registry")
+    views.register(frequency.explode_tokens(prepared, "conditions"), "condition_mentions")
+    return views.derived_view(
+        spark, "condition_counts", "SELECT Condition, count(*) AS Frequency FROM condition_mentions GROUP BY Condition")
 
 
 DERIVED_VIEW_SQL = f"SELECT Condition, count(*)::BIGINT AS Frequency FROM ({sql.TOKENS}) GROUP BY 1"
