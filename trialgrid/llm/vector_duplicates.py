@@ -24,7 +24,7 @@ from trialgrid.operators.joins import join_summary, materialize
 
 # Bounds of the sample that centroids are learnt from, and of what is sent to every task.
 SAMPLE_ROWS = 10_000
-LISTS = 64
+LISTS = 16
 PARTS = 8
 CODE_WORDS = 32
 
@@ -157,7 +157,7 @@ def linked_vectors(vectors: DataFrame, cosine: float) -> DataFrame:
             told = np.flatnonzero((total > 0) | (label != np.arange(len(both))))
             yield pa.RecordBatch.from_pydict({"vec_id": both[told], "links": total[told], "other": both[label[told]]})
 
-    return pairs.repartition("list", "part", "ask").mapInArrow(compare, "vec_id long, links long, other long")
+    return pairs.mapInArrow(compare, "vec_id long, links long, other long")
 
 
 def vector_duplicate_groups(embeddings: DataFrame, cosine: float = 0.95) -> DataFrame:
