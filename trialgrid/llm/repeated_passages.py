@@ -8,7 +8,6 @@ before it are put in order by deep-shallow sorting, which shows how far each is
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
