@@ -34,3 +34,8 @@ def test_no_python_in_plans(spark, small_dir):
 def test_keyword_table_is_broadcast(spark, small_dir):
     plan = _plan(registry_reports.keyword_trend_all_keywords(spark, small_dir))
     assert "BroadcastNestedLoopJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_reports_on_current_studies_read_only_their_columns(spark, small_dir):
+    plan = _plan(registry_reports.top_sponsors(spark, small_dir))
+    assert "ReadSchema: struct<nct_number:string,study_status:string,sponsor:string,last_update_posted:string>" in plan

@@ -17,6 +17,8 @@ from trialgrid.functions.text import split_items
 
 OPEN_STATUSES = ("RECRUITING", "ACTIVE_NOT_RECRUITING", "NOT_YET_RECRUITING", "ENROLLING_BY_INVITATION")
 CATEGORICAL = ("study_type", "funder_type", "phases")
+# Columns that a study's features are made of, besides its id and status.
+STUDY_TRAITS = (*CATEGORICAL, "enrollment", "conditions", "interventions", "collaborators", "start_date", "completion_date")
 
 
 def _n_items(col: str):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trialgrid.operators.dedup import latest_snapshot_rows
 from trialgrid.sources.tables import read_table
 
 # Types the registry export is expected to load with; every other column is text.
@@ -21,6 +22,12 @@ def trials(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "trials")
 
 
+def current_trials(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """One current row per study, with the id, status, update date and ``columns``; no other column is read."""
+    needed = dict.fromkeys(("nct_number", "study_status", "last_update_posted", *columns))
+    return latest_snapshot_rows(trials(spark, base_dir).select(*needed))
+
+
 def trial_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "trial_updates")
 

@@ -67,7 +67,8 @@ def apply_export_lines(lines: DataFrame, registry_path: str, quarantine_path: st
 
 
 def _one_per_record(q: DataFrame) -> DataFrame:
-    return q.dropDuplicates(["file_name", "line_no"])
+    """Equal rows once: a file applied again adds nothing, files of equal names keep their own records."""
+    return q.distinct()
 
 
 def export_to_registry(spark: SparkSession, folder: str, registry_path: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trialgrid.operators import dedup, feed, trend
 from trialgrid.plans import sql
-from trialgrid.plans.common import trial_updates, trials
+from trialgrid.plans.common import current_trials, trial_updates
 from trialgrid.sinks.merge import merge_into
 from trialgrid.sinks.tables import source_tag, table_dir, write_table
 
@@ -115,7 +115,7 @@ ACTIVE_STUDIES_AS_OF_YEAR_END_SQL = (
 
 def snapshot_feed_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Studies where the deduplicated snapshot and the feed's current state disagree."""
-    snapshot = dedup.latest_snapshot_rows(trials(spark, base_dir))
+    snapshot = current_trials(spark, base_dir)
     state = dedup.current_state(trial_updates(spark, base_dir))
     return feed.reconcile(snapshot, state)
 
@@ -123,7 +123,7 @@ def snapshot_feed_reconciliation(spark: SparkSession, base_dir: str) -> DataFram
 SNAPSHOT_FEED_RECONCILIATION_SQL = (
     f"SELECT coalesce(s.nct_number, f.nct_number) AS nct_number, CASE WHEN f.nct_number IS NULL THEN 'only_snapshot' "
     "WHEN s.nct_number IS NULL THEN 'only_feed' ELSE 'status_mismatch' END AS issue, s.study_status AS snapshot_status, "
-    f"f.study_status AS feed_status FROM ({sql.SNAPSHOT_DEDUP}) s FULL OUTER JOIN ({sql.CURRENT_STATE}) f "
+    f"f.study_status AS feed_status FROM ({sql.current_trials()}) s FULL OUTER JOIN ({sql.CURRENT_STATE}) f "
     "ON s.nct_number = f.nct_number WHERE s.nct_number IS NULL OR f.nct_number IS NULL "
     "OR s.study_status IS DISTINCT FROM f.study_status"
 )

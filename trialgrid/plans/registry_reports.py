@@ -8,19 +8,15 @@ from pyspark.sql import functions as F
 
 from trialgrid.operators import activity, dedup, design, duration, frequency, quality, sponsors, trend
 from trialgrid.plans import sql
-from trialgrid.plans.common import DATE_TEXT_COLUMNS, keywords, trials
+from trialgrid.plans.common import DATE_TEXT_COLUMNS, current_trials, keywords, trials
 from trialgrid.sinks.tables import write_table
 
 
-def _dedup(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dedup.latest_snapshot_rows(trials(spark, base_dir))
-
-
 # ---- snapshot deduplication -------------------------------------------------------------------------
 
 def trials_snapshot_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """One current row per study (latest update date, then smallest status), written as a table."""
-    return write_table(_dedup(spark, base_dir), "trials_snapshot_dedup")
+    return write_table(dedup.latest_snapshot_rows(trials(spark, base_dir)), "trials_snapshot_dedup")
 
 
 TRIALS_SNAPSHOT_DEDUP_SQL = sql.SNAPSHOT_DEDUP
@@ -42,36 +38,36 @@ DUPLICATE_STUDY_REPORT_SQL = (
 
 def top_sponsors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 lead sponsors with most studies in the deduplicated registry."""
-    return sponsors.sponsor_counts(_dedup(spark, base_dir), 20)
+    return sponsors.sponsor_counts(current_trials(spark, base_dir, "sponsor"), 20)
 
 
 TOP_SPONSORS_SQL = (
-    f"SELECT sponsor, count(*)::BIGINT AS studies FROM ({sql.SNAPSHOT_DEDUP}) WHERE sponsor IS NOT NULL "
+    f"SELECT sponsor, count(*)::BIGINT AS studies FROM ({sql.current_trials('sponsor')}) WHERE sponsor IS NOT NULL "
     "GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 20"
 )
 
 
 def sponsor_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per sponsor: studies, completed, terminated and the completion share of those outcomes."""
-    return sponsors.sponsor_outcomes(_dedup(spark, base_dir))
+    return sponsors.sponsor_outcomes(current_trials(spark, base_dir, "sponsor"))
 
 
 SPONSOR_OUTCOMES_SQL = (
     "SELECT sponsor, studies, completed, terminated, CASE WHEN completed + terminated > 0 THEN "
     "completed::DOUBLE / (completed + terminated) END AS completion_share FROM (SELECT sponsor, count(*)::BIGINT AS studies, "
     "(count(*) FILTER (WHERE study_status = 'COMPLETED'))::BIGINT AS completed, (count(*) FILTER (WHERE study_status = 'TERMINATED'))::BIGINT AS terminated "
-    f"FROM ({sql.SNAPSHOT_DEDUP}) WHERE sponsor IS NOT NULL GROUP BY sponsor)"
+    f"FROM ({sql.current_trials('sponsor')}) WHERE sponsor IS NOT NULL GROUP BY sponsor)"
 )
 
 _DEDUP_TOKENS = (
     "SELECT sponsor, trim(lower(p), ' ') AS Condition FROM (SELECT sponsor, unnest(string_split(conditions, '|')) AS p "
-    f"FROM ({sql.SNAPSHOT_DEDUP}) WHERE conditions IS NOT NULL AND sponsor IS NOT NULL) WHERE p <> ''"
+    f"FROM ({sql.current_trials('sponsor', 'conditions')}) WHERE conditions IS NOT NULL AND sponsor IS NOT NULL) WHERE p <> ''"
 )
 
 
 def sponsor_top_condition(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each sponsor's most mentioned normalized condition."""
-    return sponsors.sponsor_top_condition(_dedup(spark, base_dir))
+    return sponsors.sponsor_top_condition(current_trials(spark, base_dir, "sponsor", "conditions"))
 
 
 SPONSOR_TOP_CONDITION_SQL = (
@@ -83,13 +79,13 @@ SPONSOR_TOP_CONDITION_SQL = (
 
 def sponsor_collaborator_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Studies per (lead sponsor, collaborator)."""
-    return sponsors.sponsor_collaborator_pairs(_dedup(spark, base_dir))
+    return sponsors.sponsor_collaborator_pairs(current_trials(spark, base_dir, "sponsor", "collaborators"))
 
 
 SPONSOR_COLLABORATOR_PAIRS_SQL = (
     "SELECT sponsor, collaborator, count(*)::BIGINT AS studies FROM (SELECT DISTINCT nct_number, sponsor, "
     "trim(p, ' ') AS collaborator FROM (SELECT nct_number, sponsor, unnest(string_split(collaborators, '|')) AS p "
-    f"FROM ({sql.SNAPSHOT_DEDUP}) WHERE sponsor IS NOT NULL AND collaborators IS NOT NULL) WHERE trim(p, ' ') <> '') "
+    f"FROM ({sql.current_trials('sponsor', 'collaborators')}) WHERE sponsor IS NOT NULL AND collaborators IS NOT NULL) WHERE trim(p, ' ') <> '') "
     "GROUP BY 1, 2"
 )
 
@@ -368,52 +364,52 @@ STUDY_COUNTS_ROLLUP_SQL = (
 
 def intervention_kind_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Interventions per kind across the deduplicated registry."""
-    return design.intervention_kinds(_dedup(spark, base_dir))
+    return design.intervention_kinds(current_trials(spark, base_dir, "interventions"))
 
 
 INTERVENTION_KIND_FREQUENCY_SQL = (
     "SELECT kind, count(*)::BIGINT AS mentions, count(DISTINCT r)::BIGINT AS studies FROM (SELECT r, "
     "trim(CASE WHEN position(': ' IN p) > 0 THEN p[1:position(': ' IN p) - 1] ELSE p END, ' ') AS kind FROM "
-    f"(SELECT row_number() OVER () AS r, unnest(string_split(interventions, '|')) AS p FROM ({sql.SNAPSHOT_DEDUP}) "
+    f"(SELECT row_number() OVER () AS r, unnest(string_split(interventions, '|')) AS p FROM ({sql.current_trials('interventions')}) "
     "WHERE interventions IS NOT NULL) WHERE p <> '') GROUP BY 1"
 )
 
 
 def design_attribute_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Studies per design attribute and value."""
-    return design.design_attributes(_dedup(spark, base_dir))
+    return design.design_attributes(current_trials(spark, base_dir, "study_design"))
 
 
 DESIGN_ATTRIBUTE_FREQUENCY_SQL = (
     "SELECT attribute, value, count(DISTINCT r)::BIGINT AS studies FROM (SELECT r, "
     "trim(CASE WHEN position(': ' IN p) > 0 THEN p[1:position(': ' IN p) - 1] ELSE p END, ' ') AS attribute, "
     "CASE WHEN position(': ' IN p) > 0 THEN trim(p[position(': ' IN p) + 2:], ' ') END AS value FROM "
-    f"(SELECT row_number() OVER () AS r, unnest(string_split(study_design, '|')) AS p FROM ({sql.SNAPSHOT_DEDUP}) "
+    f"(SELECT row_number() OVER () AS r, unnest(string_split(study_design, '|')) AS p FROM ({sql.current_trials('study_design')}) "
     "WHERE study_design IS NOT NULL) WHERE p <> '') GROUP BY 1, 2"
 )
 
 
 def phase_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Studies per single trial phase."""
-    return design.phase_counts(_dedup(spark, base_dir))
+    return design.phase_counts(current_trials(spark, base_dir, "phases"))
 
 
 PHASE_FREQUENCY_SQL = (
     "SELECT phase, count(*)::BIGINT AS studies FROM (SELECT DISTINCT nct_number, p AS phase FROM "
-    f"(SELECT nct_number, unnest(string_split(phases, '|')) AS p FROM ({sql.SNAPSHOT_DEDUP}) WHERE phases IS NOT NULL) "
+    f"(SELECT nct_number, unnest(string_split(phases, '|')) AS p FROM ({sql.current_trials('phases')}) WHERE phases IS NOT NULL) "
     "WHERE p <> '') GROUP BY 1"
 )
 
 
 def enrollment_stats_by_phase(spark: SparkSession, base_dir: str) -> DataFrame:
     """Enrollment count, total, mean and exact median per phases value."""
-    return design.enrollment_by_phase(_dedup(spark, base_dir))
+    return design.enrollment_by_phase(current_trials(spark, base_dir, "phases", "enrollment"))
 
 
 ENROLLMENT_STATS_BY_PHASE_SQL = (
     "SELECT phases, count(*)::BIGINT AS studies, count(enrollment)::BIGINT AS reported, sum(enrollment)::BIGINT AS total, "
     "avg(enrollment)::DOUBLE AS mean_enrollment, quantile_cont(enrollment::DOUBLE, 0.5) AS median_enrollment "
-    f"FROM ({sql.SNAPSHOT_DEDUP}) GROUP BY 1"
+    f"FROM ({sql.current_trials('phases', 'enrollment')}) GROUP BY 1"
 )
 
 
@@ -437,12 +433,12 @@ PREPARED_TRIALS_PARTITIONED_WRITE_SQL = (
 
 def sponsor_yearly_starts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Studies started per lead sponsor and start year, for sponsor activity trends."""
-    return activity.sponsor_yearly_starts(_dedup(spark, base_dir))
+    return activity.sponsor_yearly_starts(current_trials(spark, base_dir, "sponsor", "start_date"))
 
 
 SPONSOR_YEARLY_STARTS_SQL = (
     f"SELECT sponsor, year(s)::INTEGER AS start_year, count(*)::BIGINT AS studies FROM "
-    f"(SELECT sponsor, {sql.START} AS s FROM ({sql.SNAPSHOT_DEDUP})) WHERE sponsor IS NOT NULL AND s IS NOT NULL "
+    f"(SELECT sponsor, {sql.START} AS s FROM ({sql.current_trials('sponsor', 'start_date')})) WHERE sponsor IS NOT NULL AND s IS NOT NULL "
     "GROUP BY 1, 2"
 )
 
@@ -462,11 +458,11 @@ CONDITION_FIRST_SEEN_SQL = (
 
 def open_study_staleness(spark: SparkSession, base_dir: str) -> DataFrame:
     """Open studies by status and years since their last update, to find records to chase."""
-    return activity.open_study_staleness(_dedup(spark, base_dir))
+    return activity.open_study_staleness(current_trials(spark, base_dir))
 
 
 OPEN_STUDY_STALENESS_SQL = (
-    f"WITH d AS (SELECT upper(trim(study_status)) AS st, {sql.LAST_UPDATE} AS u FROM ({sql.SNAPSHOT_DEDUP})) "
+    f"WITH d AS (SELECT upper(trim(study_status)) AS st, {sql.LAST_UPDATE} AS u FROM ({sql.current_trials()})) "
     "SELECT st AS study_status, floor(date_diff('day', u, (SELECT max(u) FROM d)) / 365)::INTEGER AS years_since_update, "
     "count(*)::BIGINT AS studies FROM d WHERE u IS NOT NULL AND st IN "
     "('NOT_YET_RECRUITING', 'RECRUITING', 'ENROLLING_BY_INVITATION', 'ACTIVE_NOT_RECRUITING') GROUP BY 1, 2"
@@ -475,11 +471,11 @@ OPEN_STUDY_STALENESS_SQL = (
 
 def enrollment_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Studies enrolling at least 100 times the median of their phase and study type, for review."""
-    return activity.enrollment_outliers(_dedup(spark, base_dir))
+    return activity.enrollment_outliers(current_trials(spark, base_dir, "phases", "study_type", "enrollment"))
 
 
 ENROLLMENT_OUTLIERS_SQL = (
-    f"WITH p AS (SELECT * FROM ({sql.SNAPSHOT_DEDUP}) WHERE enrollment > 0), "
+    f"WITH p AS (SELECT * FROM ({sql.current_trials('phases', 'study_type', 'enrollment')}) WHERE enrollment > 0), "
     "g AS (SELECT phases, study_type, quantile_cont(enrollment::DOUBLE, 0.5) AS m FROM p GROUP BY 1, 2 "
     "HAVING count(*) >= 5) "
     "SELECT p.nct_number, p.phases, p.study_type, p.enrollment, g.m AS group_median, p.enrollment / g.m AS ratio "
@@ -490,11 +486,11 @@ ENROLLMENT_OUTLIERS_SQL = (
 
 def funder_status_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of each status among the studies of each funder type, to compare outcomes across funders."""
-    return activity.funder_status_mix(_dedup(spark, base_dir))
+    return activity.funder_status_mix(current_trials(spark, base_dir, "funder_type"))
 
 
 FUNDER_STATUS_MIX_SQL = (
     "SELECT funder_type, study_status, studies, studies / sum(studies) OVER (PARTITION BY funder_type) AS share "
     "FROM (SELECT funder_type, upper(trim(study_status)) AS study_status, count(*)::BIGINT AS studies "
-    f"FROM ({sql.SNAPSHOT_DEDUP}) GROUP BY 1, 2)"
+    f"FROM ({sql.current_trials('funder_type')}) GROUP BY 1, 2)"
 )
