@@ -1,11 +1,11 @@
 """Vectors that point almost the same way, found through product quantisation.
 
 Vectors of unit length are filed under their nearest coarse centroid.  What is left after subtracting it
-is coded part by part with small codebooks.  A vector looks into every list that can hold a neighbour:
-centroid distances bound how far it is from the region of each list.  There, tables of distances between
-its parts and the code words give distances to all coded vectors at once; those that can be near enough,
-given how exactly each was coded, are compared by their true cosine.  The centroids and code words are
-learnt from a bounded sample; because both bounds hold for any centroids, no link is lost.
+is coded part by part with small codebooks.  A vector looks into the lists of its nearest centroids.  There,
+tables of distances between its parts and the code words give distances to all coded vectors at once;
+those that can be near enough, given how exactly each was coded, are compared by their true cosine.  So
+every link told is exact, and a link is missed only if neither vector looks into the list of the other.
+The centroids and code words are learnt from a bounded sample; all vectors are filed and looked up.
 """
 
 from __future__ import annotations
@@ -22,9 +22,13 @@ from trialgrid.llm import blocks
 from trialgrid.operators.graph import connected_components
 from trialgrid.operators.joins import join_summary, materialize
 
-# Bounds of the sample that centroids are learnt from, and of what is sent to every task.
+# Rows that centroids are learnt from, at least and per list; lists at most, since every task gets their
+# centroids (beyond the square of that many vectors, lists grow instead and are compared in blocks).
 SAMPLE_ROWS = 10_000
-LISTS = 16
+SAMPLE_PER_LIST = 8
+MAX_LISTS = 5_000
+# Lists that a vector looks into.
+PROBES = 6
 PARTS = 8
 CODE_WORDS = 32
 
@@ -55,8 +59,8 @@ class Quantiser:
     words: list[np.ndarray]
 
     @classmethod
-    def learn(cls, sample: np.ndarray) -> Quantiser:
-        centres = centroids(sample, LISTS)
+    def learn(cls, sample: np.ndarray, lists: int) -> Quantiser:
+        centres = centroids(sample, lists)
         rest = sample - centres[distances(sample, centres).argmin(1)]
         parts = np.array_split(np.arange(sample.shape[1]), min(PARTS, sample.shape[1]))
         return cls(centres, parts, [centroids(rest[:, p], CODE_WORDS) for p in parts])
@@ -67,17 +71,11 @@ class Quantiser:
         codes = np.stack([d.argmin(1) for d in near], 1)
         return codes, np.sqrt(sum(d.min(1) for d in near))
 
-    def probes(self, rows: np.ndarray, radius: float) -> list[np.ndarray]:
-        """Lists that can hold a vector within ``radius`` of each row.
-
-        A vector in another list is beyond the plane halfway between the two centroids, so the row is at
-        least as far from it as from that plane.
-        """
+    def probes(self, rows: np.ndarray, count: int) -> np.ndarray:
+        """The ``count`` lists with the nearest centroids of each row, nearest first."""
         to = distances(rows, self.centres)
-        home = to.argmin(1)
-        apart = np.sqrt(distances(self.centres, self.centres))[home]
-        beyond = (to - to.min(1)[:, None]) / (2 * np.maximum(apart, 1e-12))
-        return [np.flatnonzero((b <= radius + 1e-9) | (np.arange(len(b)) == h)) for b, h in zip(beyond, home, strict=True)]
+        near = np.argpartition(to, count - 1, axis=1)[:, :count]
+        return np.take_along_axis(near, np.take_along_axis(to, near, 1).argsort(1, kind="stable"), 1)
 
 
 def local_links(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -94,7 +92,7 @@ def local_links(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         label = new
 
 
-def linked_vectors(vectors: DataFrame, cosine: float) -> DataFrame:
+def linked_vectors(vectors: DataFrame, cosine: float, probes: int = PROBES) -> DataFrame:
     """Links among unit vectors (vec_id, copies, vector): ``vec_id``, ``links`` and ``other``.
 
     ``links`` sums the copies of linked vectors met in one comparison of two blocks; ``other`` is a vector
@@ -102,42 +100,48 @@ def linked_vectors(vectors: DataFrame, cosine: float) -> DataFrame:
     """
     vectors = materialize(vectors)
     count = vectors.count()
-    share = min(1.0, SAMPLE_ROWS / max(count, 1))
-    sample = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) <= int(share * 1_000_000)).orderBy("vec_id").select("vector").limit(2 * SAMPLE_ROWS).collect()
+    lists = min(MAX_LISTS, max(1, round(count ** 0.5)))
+    sample_rows = max(SAMPLE_ROWS, SAMPLE_PER_LIST * lists)
+    share = min(1.0, sample_rows / max(count, 1))
+    sample = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) <= int(share * 1_000_000)).orderBy("vec_id").select("vector").limit(2 * sample_rows).collect()
     if not sample:
         return vectors.select("vec_id", F.lit(0).cast("long").alias("links"), F.col("vec_id").alias("other"))
-    quantiser = Quantiser.learn(np.array([r[0] for r in sample]))
+    quantiser = Quantiser.learn(np.array([r[0] for r in sample]), lists)
+    probes = min(probes, len(quantiser.centres))
     radius = float(np.sqrt(2 - 2 * cosine))
 
     def filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 rows = np.array(batch.column("vector").to_pylist())
-                home = distances(rows, quantiser.centres).argmin(1)
-                probes = quantiser.probes(rows, radius)
+                near = quantiser.probes(rows, probes)
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.columns, pa.array(home, pa.int64()), pa.array([p.tolist() for p in probes], pa.list_(pa.int64()))],
-                    names=[*batch.schema.names, "home", "probes"])
+                    [*batch.columns, pa.array(near[:, 0], pa.int64()), pa.array(near.tolist(), pa.list_(pa.int64()))],
+                    names=[*batch.schema.names, "home", "near"])
 
-    filed_rows = materialize(vectors.mapInArrow(filed, "vec_id long, copies long, vector array<double>, home long, probes array<long>"))
+    filed_rows = materialize(vectors.mapInArrow(filed, "vec_id long, copies long, vector array<double>, home long, near array<long>"))
     lengths = filed_rows.groupBy("home").agg(F.count(F.lit(1)).alias("size"))
     parts = F.ceil(F.col("size") / F.lit(blocks.BLOCK_ROWS))
     part = lambda n: F.pmod(F.xxhash64("vec_id"), n)
-    lists = join_summary(filed_rows, lengths, ["home"]).select(F.col("home").alias("list"), part(parts).alias("part"), "vec_id", "copies", "vector")
-    asked = filed_rows.select(F.explode("probes").alias("list"), "vec_id", "vector")
+    held_rows = join_summary(filed_rows, lengths, ["home"]).select(F.col("home").alias("list"), part(parts).alias("part"), "vec_id", "copies", "vector",
+        *[F.col("near")[i].alias(f"near{i}") for i in range(probes)])
+    asked = filed_rows.select(F.explode("near").alias("list"), "vec_id", "copies", "home", "vector")
     loads = asked.groupBy("list").agg(F.count(F.lit(1)).alias("size"))
-    asked = join_summary(asked, loads, ["list"]).select("list", part(parts).alias("ask"), "vec_id", "vector")
-    pairs = blocks.pack(lists, ["list", "part"]).join(
-        blocks.pack(asked, ["list", "ask"]).select("list", "ask", F.col("n").alias("q_n"), F.col("vec_id").alias("q_ids"), F.col("vector").alias("q_vectors")), "list")
+    asked = join_summary(asked, loads, ["list"]).select("list", part(parts).alias("ask"), "vec_id", "copies", "home", "vector")
+    asked = blocks.pack(asked, ["list", "ask"])
+    pairs = blocks.pack(held_rows, ["list", "part"]).join(
+        asked.select("list", *[F.col(c).alias(f"q_{c}") for c in ("n", "vec_id", "copies", "home", "vector")]), "list")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in blocks.rows_of(batches):
             ids, copies, held = blocks.longs(row["vec_id"]), blocks.longs(row["copies"]), blocks.matrix(row["vector"], row["n"])
-            q_ids, asked = blocks.longs(row["q_ids"]), blocks.matrix(row["q_vectors"], row["q_n"])
+            near_lists = np.stack([blocks.longs(row[f"near{i}"]) for i in range(probes)], 1)
+            q_ids, q_copies, q_home = (blocks.longs(row[c]) for c in ("q_vec_id", "q_copies", "q_home"))
+            asked = blocks.matrix(row["q_vector"], row["q_n"])
             centre = quantiser.centres[row["list"]]
             codes, errors = quantiser.encode(held - centre)
             reach = (radius + errors + 1e-9) ** 2
-            links, ends = np.zeros(len(q_ids), np.int64), []
+            links, held_links, ends = np.zeros(len(q_ids), np.int64), np.zeros(len(ids), np.int64), []
             for begin in range(0, len(q_ids), 256):
                 some = asked[begin:begin + 256]
                 far = np.zeros((len(some), len(ids)))
@@ -148,12 +152,16 @@ def linked_vectors(vectors: DataFrame, cosine: float) -> DataFrame:
                 near &= q_ids[begin + a] != ids[b]
                 a, b = a[near] + begin, b[near]
                 np.add.at(links, a, copies[b])
+                # A vector that does not look into the other's list learns of the link here.
+                unaware = (near_lists[b] != q_home[a][:, None]).all(1)
+                np.add.at(held_links, b[unaware], q_copies[a[unaware]])
                 ends.append(np.stack([a, b]))
             a, b = np.concatenate(ends, 1)
             both, place = np.unique(np.concatenate([q_ids, ids]), return_inverse=True)
             label = local_links(len(both), place[a], place[len(q_ids) + b])
             total = np.zeros(len(both), np.int64)
-            total[place[:len(q_ids)]] = links
+            total[place[:len(q_ids)]] += links
+            total[place[len(q_ids):]] += held_links
             told = np.flatnonzero((total > 0) | (label != np.arange(len(both))))
             yield pa.RecordBatch.from_pydict({"vec_id": both[told], "links": total[told], "other": both[label[told]]})
 
@@ -165,7 +173,8 @@ def vector_duplicate_groups(embeddings: DataFrame, cosine: float = 0.95) -> Data
 
     Vectors are linked if their cosine in double precision is at least ``cosine``.  Null and zero vectors
     and those with null or non-finite components link with nothing; vectors only link with others of
-    their length.  Equal vectors are compared once and counted as often as they occur.
+    their length.  Equal vectors are compared once and counted as often as they occur.  Among more than
+    ``PROBES`` squared vectors, few links can be missed (see the module's text); none is told wrongly.
     """
     doubles = F.transform("embedding", lambda x: x.cast("double"))
     rows = embeddings.where(blocks.usable("embedding") & F.col("vec_id").isNotNull()).select("vec_id", doubles.alias("vector"))
