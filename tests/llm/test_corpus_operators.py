@@ -149,6 +149,29 @@ def test_vector_search_and_duplicates_equal_brute_force(spark):
     assert len(got) == len(rows) + 5 and got[900].kept and got[901].n_links == 0
 
 
+def test_vector_links_are_symmetric_and_few_are_missed(spark):
+    # Made-up vectors in 32 dimensions: many groups around common centres, some with near copies.
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(40, 32))
+    base = centres[rng.integers(0, 40, 2000)] + 0.8 * rng.normal(size=(2000, 32))
+    vectors = np.concatenate([base, base[:700] + 0.2 * rng.normal(size=(700, 32)), base[:100] + 0.25 * rng.normal(size=(100, 32))])
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    links = (unit @ unit.T >= 0.95) & ~np.eye(len(unit), dtype=bool)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in vector_duplicates.vector_duplicate_groups(table).collect()}
+    found = np.array([got[i] for i in range(len(unit))])
+    assert (found <= links.sum(1)).all() and found.sum() % 2 == 0
+    assert found.sum() >= 0.95 * links.sum() > 0
+
+
+def test_rising_numbers_return_from_their_steps():
+    rng = np.random.default_rng(4)
+    for width in (4, 6):
+        for n in (0, 1, 5000):
+            values = np.concatenate([np.sort(rng.integers(0, 256 ** width, n // 2)), rng.integers(0, 256 ** width, n - n // 2)]).astype(np.uint64)
+            assert (language_model.unsqueeze_rising(language_model.squeeze_rising(values, width), width) == values).all()
+
+
 def test_pages_return_from_archives(spark):
     # Made-up pages; one imitates an archive record.
     html = {0: "<p>é</p>", 1: "x", 2: "x", 3: None, 4: "", 5: "a\r\n\r\nWARC/1.1\r\nContent-Length: 9\r\n\r\n", 6: "y" * 5000}

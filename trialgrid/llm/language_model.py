@@ -42,6 +42,21 @@ def unsqueeze(data: bytes, kind=np.int64) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(size, n).T).reshape(-1).view(kind)
 
 
+def squeeze_rising(values: np.ndarray, width: int) -> bytes:
+    """Compressed bytes of unsigned numbers below 256 ** ``width`` that mostly rise, stored as their steps."""
+    steps = np.diff(values.astype(np.uint64), prepend=np.uint64(0))
+    planes = steps.view(np.uint8).reshape(len(values), 8)[:, :width].T.tobytes()
+    return len(values).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def unsqueeze_rising(data: bytes, width: int) -> np.ndarray:
+    n = int.from_bytes(data[:8], "little")
+    steps = np.zeros((n, 8), np.uint8)
+    if n:
+        steps[:, :width] = np.frombuffer(pa.decompress(data[8:], n * width, codec="zstd", asbytes=True), np.uint8).reshape(width, n).T
+    return np.cumsum(steps.reshape(-1).view(np.uint64), dtype=np.uint64) & np.uint64(256 ** width - 1)
+
+
 def discounts(spectrum: list[int]) -> np.ndarray:
     """Katz's Good-Turing factors for counts 0 .. RELIABLE + 1, given how many entries have counts 1, 2, ...
 
@@ -190,26 +205,30 @@ def count_pairs(batches: DataFrame, unigrams: Unigrams, parts: int) -> DataFrame
         for row in rows_of(arrow):
             p = Pairs(row, unigrams, parts)
             seen = np.bincount(p.place, np.repeat(p.learn, p.lengths), len(p.first)).astype(np.int64)
-            keys = tokens.mix(p.words[p.first] * np.uint64(3) + tokens.mix(p.words[p.second]))
+            # Pairs are in order of their words, so followers of one word rise; 48 bits tell them apart.
+            followers = p.words >> np.uint64(16)
             for part in range(parts):
                 w, o = p.word_order[p.word_cuts[part]:p.word_cuts[part + 1]], p.pair_order[p.pair_cuts[part]:p.pair_cuts[part + 1]]
                 if len(w):
                     yield pa.RecordBatch.from_pydict({
-                        "part": [part], "batch": [row["batch"]], "words": [p.shares[w].tobytes()], "pairs": [keys[o].tobytes()],
-                        "first": [squeeze((p.within[o] - p.word_cuts[part]).astype(np.int32))],
+                        "part": [part], "batch": [row["batch"]], "words": [p.shares[w].tobytes()],
+                        "followers": [squeeze_rising(followers[p.second[o]], 6)],
+                        "first": [squeeze_rising(p.within[o] - p.word_cuts[part], 4)],
                         "second": [squeeze(p.counts[p.second[o]])], "seen": [squeeze(seen[o])]})
 
     def answer(table: pa.Table) -> pa.Table:
         column = lambda name, read: [read(x) for x in table.column(name).to_pylist()]
-        hashes = lambda x: np.frombuffer(x, np.uint64)
-        words, pairs = column("words", hashes), column("pairs", hashes)
-        word_ends, pair_ends = np.cumsum([len(x) for x in words]), np.cumsum([len(x) for x in pairs])
-        firsts = np.concatenate([f + e - len(w) for f, e, w in zip(column("first", lambda x: unsqueeze(x, np.int32)), word_ends, words, strict=True)])
+        words = column("words", lambda x: np.frombuffer(x, np.uint64))
         known, word_place = np.unique(np.concatenate(words), return_inverse=True)
+        word_ends = np.cumsum([len(x) for x in words])
+        firsts = [word_place[e - len(w):e][f.astype(np.int64)] for f, e, w in zip(
+            column("first", lambda x: unsqueeze_rising(x, 4)), word_ends, words, strict=True)]
+        pairs = [known[f] + tokens.mix(s) for f, s in zip(firsts, column("followers", lambda x: unsqueeze_rising(x, 6)), strict=True)]
+        pair_ends = np.cumsum([len(x) for x in pairs])
         _, sample, place = np.unique(np.concatenate(pairs), return_index=True, return_inverse=True)
         counts = np.bincount(place, np.concatenate(column("seen", unsqueeze)), len(sample)).astype(np.int64)
         second = np.concatenate(column("second", unsqueeze))[sample]
-        first = word_place[firsts[sample]]
+        first = np.concatenate(firsts)[sample]
         met = counts > 0
         # Per first word: followers seen 1 .. RELIABLE times, and the followers' own probability.
         about = [np.bincount(first[counts == r], minlength=len(known)).astype(np.int64) for r in range(1, RELIABLE + 1)]
@@ -224,7 +243,7 @@ def count_pairs(batches: DataFrame, unigrams: Unigrams, parts: int) -> DataFrame
                          "reply": pa.array([*replies, None], pa.binary()),
                          "spectrum": pa.array([*[None] * len(words), spectrum(counts)], pa.list_(pa.int64()))})
 
-    asked = batches.mapInArrow(ask, "part long, batch long, words binary, pairs binary, first binary, second binary, seen binary")
+    asked = batches.mapInArrow(ask, "part long, batch long, words binary, followers binary, first binary, second binary, seen binary")
     return asked.groupBy("part").applyInArrow(answer, REPLY)
 
 
