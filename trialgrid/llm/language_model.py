@@ -1,6 +1,6 @@
 """A Katz backoff bigram model of a corpus, and the probability it gives to every text.
 
-Texts are read in batches of a few million tokens.  Each batch sends its distinct words, and then its
+Texts are read in batches of over a million tokens.  Each batch sends its distinct words, and then its
 distinct word pairs, to the parts of the count tables that own them, and gets back what those parts know
 from all batches.  So every count is exact, no table is held in one place, and a frequent word or pair
 travels once per batch, however often it occurs.  Pairs that begin with a very frequent word are spread
@@ -20,7 +20,7 @@ from trialgrid.llm import tokens
 from trialgrid.llm.blocks import rows_of
 from trialgrid.operators.joins import materialize
 
-BATCH_TOKENS = 2_000_000
+BATCH_TOKENS = 1_400_000
 PART_ENTRIES = 1_500_000
 # Word replies up to this many bytes are sent to every task; larger ones, and the always larger pair
 # replies, meet their batches in a shuffle.
@@ -286,7 +286,7 @@ def score_texts(documents: DataFrame, learn: Column) -> DataFrame:
     words = materialize(count_words(batches, int(1 + entries // PART_ENTRIES)))
     total, distinct, *seen = totals(words)
     unigrams = Unigrams(total, distinct, seen)
-    known = with_replies(batches, words, "word_replies", BROADCAST_BYTES)
+    known = with_replies(batches.drop("seen"), words, "word_replies", BROADCAST_BYTES)
     tokens_read = batches.agg(F.sum(F.length("codes"))).first()[0] or 0
     parts = int(1 + tokens_read // (4 * PART_ENTRIES))
     pairs = materialize(count_pairs(known, unigrams, parts))
