@@ -99,3 +99,10 @@ def test_top_k_cut_goes_to_smaller_key(spark):
     rows = [(f"N{i}", "X", "a", f"TYPE_{i:02d}", None, None) for i in range(25)]
     got = [r[0] for r in frequency.value_counts(spark.createDataFrame(rows, COLS), "study_type", 20).collect()]
     assert got == [f"TYPE_{i:02d}" for i in range(20)]
+
+
+def test_duplicate_report_counts_null_keys_as_one_study(spark):
+    rows = [("a", "x", "2020-01-02"), ("a", "x", "2020-01-02"), ("b", "x", None), (None, "x", "2020-01-01"), (None, "y", "2021-01-01"), ("c", "x", None), ("c", None, None)]
+    table = spark.createDataFrame(rows, "id string, title string, updated string")
+    got = {r.id: (r.rows, r.distinct_rows, r.conflicting, str(r.latest_update)) for r in quality.duplicate_keys(table, "id", "updated").collect()}
+    assert got == {"a": (2, 1, False, "2020-01-02"), None: (2, 2, True, "2021-01-01"), "c": (2, 2, True, "None")}

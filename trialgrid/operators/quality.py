@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from trialgrid.functions.dates import registry_date
 from trialgrid.functions.text import UNICODE_OUTER_WHITE_SPACE
+from trialgrid.operators.joins import join_summary
 
 BIGINT_TEXT = r"^[+-]?[0-9]+$"
 
@@ -114,15 +115,21 @@ def categorical_audit(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def duplicate_keys(df: DataFrame, key: str, date_col: str) -> DataFrame:
-    """Keys listed more than once, with how many copies differ and the newest date among them."""
+    """Keys listed more than once, with how many copies differ and the newest date among them.
+
+    Keys are counted alone first, so only rows of repeated keys are compared in full.
+    """
+    # Inside a struct, null keys equal each other in a join too.
+    keyed = df.withColumn("__key", F.struct(_q(key)))
+    repeated = keyed.groupBy("__key").agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1).select("__key")
     row = F.struct(*[_q(c) for c in df.columns])
     return (
-        df.groupBy(key)
+        join_summary(keyed, repeated, ["__key"])
+        .groupBy(key)
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_distinct(row).alias("distinct_rows"),
             F.max(registry_date(_q(date_col), df.schema[date_col].dataType)).alias("latest_update"),
         )
-        .where(F.col("rows") > 1)
         .select(key, "rows", "distinct_rows", (F.col("distinct_rows") > 1).alias("conflicting"), "latest_update")
     )
