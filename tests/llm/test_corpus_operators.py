@@ -164,6 +164,21 @@ def test_vector_links_are_symmetric_and_few_are_missed(spark):
     assert found.sum() >= 0.95 * links.sum() > 0
 
 
+@pytest.mark.parametrize("options", [{}, {"list_rows": 60}])
+def test_no_link_is_lost_in_a_large_group_of_near_copies(spark, options):
+    # Made-up vectors: a third of them around one direction, the others anywhere.
+    rng = np.random.default_rng(4)
+    middle = rng.normal(size=64)
+    vectors = np.concatenate([rng.normal(size=(2000, 64)), middle + 0.2 * rng.normal(size=(1000, 64))])
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    links = (vectors @ vectors.T >= 0.95) & ~np.eye(len(vectors), dtype=bool)
+    table = spark.createDataFrame([(i, 1, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, copies long, vector array<double>")
+    got = Counter()
+    for r in vector_duplicates.linked_vectors(table, 0.95, **options).collect():
+        got[r.vec_id] += r.links
+    assert [got[i] for i in range(len(vectors))] == links.sum(1).tolist()
+
+
 def test_rising_numbers_return_from_their_steps():
     rng = np.random.default_rng(4)
     for width in (4, 6):

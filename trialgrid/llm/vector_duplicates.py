@@ -1,11 +1,12 @@
 """Vectors that point almost the same way, found through product quantisation.
 
-Vectors of unit length are filed under their nearest coarse centroid.  What is left after subtracting it
-is coded part by part with small codebooks.  A vector looks into the lists of its nearest centroids.  There,
-tables of distances between its parts and the code words give distances to all coded vectors at once;
-those that can be near enough, given how exactly each was coded, are compared by their true cosine.  So
-every link told is exact, and a link is missed only if neither vector looks into the list of the other.
-The centroids and code words are learnt from a bounded sample; all vectors are filed and looked up.
+Vectors of unit length are filed under their nearest coarse centroid, in blocks of a few thousand.  What is
+left after subtracting it is coded part by part with small codebooks.  Two blocks are compared if one has a
+vector that can have a neighbour in the other's list: centroid distances bound how far a vector is from the
+region of each list.  There, tables of distances between its parts and the code words give distances to all
+coded vectors at once; those that can be near enough, given how exactly each was coded, are compared by
+their true cosine.  The centroids and code words are learnt from a bounded sample; because both bounds hold
+for any centroids, no link is lost, however densely vectors lie.
 """
 
 from __future__ import annotations
@@ -22,15 +23,14 @@ from trialgrid.llm import blocks
 from trialgrid.operators.graph import connected_components
 from trialgrid.operators.joins import join_summary, materialize
 
-# Rows that centroids are learnt from, at least and per list; lists at most, since every task gets their
-# centroids (beyond the square of that many vectors, lists grow instead and are compared in blocks).
+# Bounds of the sample that centroids are learnt from, and of the lists, whose centroids every task gets.
 SAMPLE_ROWS = 10_000
 SAMPLE_PER_LIST = 8
 MAX_LISTS = 5_000
-# Lists that a vector looks into.
-PROBES = 6
-PARTS = 8
-CODE_WORDS = 32
+# Vectors per list, about; lists that outgrow a block are held in several.
+LIST_ROWS = blocks.BLOCK_ROWS // 2
+PARTS = 4
+CODE_WORDS = 256
 
 
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -71,11 +71,16 @@ class Quantiser:
         codes = np.stack([d.argmin(1) for d in near], 1)
         return codes, np.sqrt(sum(d.min(1) for d in near))
 
-    def probes(self, rows: np.ndarray, count: int) -> np.ndarray:
-        """The ``count`` lists with the nearest centroids of each row, nearest first."""
+    def reachable(self, rows: np.ndarray, home: int, radius: float) -> np.ndarray:
+        """Per row of list ``home`` and per list, whether that list can hold a vector within ``radius``.
+
+        A vector in another list is beyond the plane halfway between the two centroids, so the row is at
+        least as far from it as from that plane.
+        """
         to = distances(rows, self.centres)
-        near = np.argpartition(to, count - 1, axis=1)[:, :count]
-        return np.take_along_axis(near, np.take_along_axis(to, near, 1).argsort(1, kind="stable"), 1)
+        apart = np.sqrt(distances(self.centres[home:home + 1], self.centres))[0]
+        apart[home] = 0
+        return to - to[:, home:home + 1] <= 2 * apart * radius + 1e-9
 
 
 def local_links(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -92,7 +97,7 @@ def local_links(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         label = new
 
 
-def linked_vectors(vectors: DataFrame, cosine: float, probes: int = PROBES) -> DataFrame:
+def linked_vectors(vectors: DataFrame, cosine: float, list_rows: int = LIST_ROWS) -> DataFrame:
     """Links among unit vectors (vec_id, copies, vector): ``vec_id``, ``links`` and ``other``.
 
     ``links`` sums the copies of linked vectors met in one comparison of two blocks; ``other`` is a vector
@@ -100,69 +105,84 @@ def linked_vectors(vectors: DataFrame, cosine: float, probes: int = PROBES) -> D
     """
     vectors = materialize(vectors)
     count = vectors.count()
-    lists = min(MAX_LISTS, max(1, round(count ** 0.5)))
+    lists = min(MAX_LISTS, max(1, -(-count // list_rows)))
     sample_rows = max(SAMPLE_ROWS, SAMPLE_PER_LIST * lists)
     share = min(1.0, sample_rows / max(count, 1))
     sample = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) <= int(share * 1_000_000)).orderBy("vec_id").select("vector").limit(2 * sample_rows).collect()
     if not sample:
         return vectors.select("vec_id", F.lit(0).cast("long").alias("links"), F.col("vec_id").alias("other"))
     quantiser = Quantiser.learn(np.array([r[0] for r in sample]), lists)
-    probes = min(probes, len(quantiser.centres))
     radius = float(np.sqrt(2 - 2 * cosine))
 
     def filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                rows = np.array(batch.column("vector").to_pylist())
-                near = quantiser.probes(rows, probes)
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.columns, pa.array(near[:, 0], pa.int64()), pa.array(near.tolist(), pa.list_(pa.int64()))],
-                    names=[*batch.schema.names, "home", "near"])
-
-    filed_rows = materialize(vectors.mapInArrow(filed, "vec_id long, copies long, vector array<double>, home long, near array<long>"))
-    lengths = filed_rows.groupBy("home").agg(F.count(F.lit(1)).alias("size"))
-    parts = F.ceil(F.col("size") / F.lit(blocks.BLOCK_ROWS))
-    part = lambda n: F.pmod(F.xxhash64("vec_id"), n)
-    held_rows = join_summary(filed_rows, lengths, ["home"]).select(F.col("home").alias("list"), part(parts).alias("part"), "vec_id", "copies", "vector",
-        *[F.col("near")[i].alias(f"near{i}") for i in range(probes)])
-    asked = filed_rows.select(F.explode("near").alias("list"), "vec_id", "copies", "home", "vector")
-    loads = asked.groupBy("list").agg(F.count(F.lit(1)).alias("size"))
-    asked = join_summary(asked, loads, ["list"]).select("list", part(parts).alias("ask"), "vec_id", "copies", "home", "vector")
-    asked = blocks.pack(asked, ["list", "ask"])
-    pairs = blocks.pack(held_rows, ["list", "part"]).join(
-        asked.select("list", *[F.col(c).alias(f"q_{c}") for c in ("n", "vec_id", "copies", "home", "vector")]), "list")
+                home = distances(np.array(batch.column("vector").to_pylist()), quantiser.centres).argmin(1)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(home, pa.int64())], names=[*batch.schema.names, "list"])
+
+    filed_rows = materialize(vectors.mapInArrow(filed, "vec_id long, copies long, vector array<double>, list long"))
+    sizes = filed_rows.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / F.lit(blocks.BLOCK_ROWS)).alias("parts"))
+    held = join_summary(filed_rows, sizes, ["list"]).withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts")).drop("parts")
+    held = materialize(blocks.pack(held, ["list", "part"]))
+
+    def reached(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in blocks.rows_of(batches):
+            rows, reach = blocks.matrix(row["vector"], row["n"]), np.zeros(len(quantiser.centres), bool)
+            for begin in range(0, len(rows), 256):
+                reach |= quantiser.reachable(rows[begin:begin + 256], row["list"], radius).any(0)
+            to = np.flatnonzero(reach)
+            yield pa.RecordBatch.from_pydict({"list": np.full(len(to), row["list"]), "part": np.full(len(to), row["part"]), "to": to})
+
+    # Every two blocks meet once; which of them travels to the other is even, so that all get similar work.
+    key = lambda side: F.struct(F.col(f"{side}_list").alias("list"), F.col(f"{side}_part").alias("part"))
+    met = held.select("list", "part", "n", "vector").mapInArrow(reached, "list long, part long, to long").select(
+        F.col("list").alias("a_list"), F.col("part").alias("a_part"), F.col("to").alias("b_list"))
+    met = met.join(held.select(F.col("list").alias("b_list"), F.col("part").alias("b_part")), "b_list").where(key("a") <= key("b"))
+    swap = F.pmod(F.xxhash64("a_list", "a_part", "b_list", "b_part"), F.lit(2)) == 1
+    met = materialize(met.select(*[F.when(swap, F.col(f"{y}_{c}")).otherwise(F.col(f"{x}_{c}")).alias(f"{x}_{c}")
+                                   for x, y in ("ab", "ba") for c in ("list", "part")]))
+    side = lambda x: held.select(*[F.col(c).alias(f"{x}_{c}") for c in held.columns])
+    pairs = met.join(side("a").hint("merge"), ["a_list", "a_part"]).join(side("b").hint("merge"), ["b_list", "b_part"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in blocks.rows_of(batches):
-            ids, copies, held = blocks.longs(row["vec_id"]), blocks.longs(row["copies"]), blocks.matrix(row["vector"], row["n"])
-            near_lists = np.stack([blocks.longs(row[f"near{i}"]) for i in range(probes)], 1)
-            q_ids, q_copies, q_home = (blocks.longs(row[c]) for c in ("q_vec_id", "q_copies", "q_home"))
-            asked = blocks.matrix(row["q_vector"], row["q_n"])
-            centre = quantiser.centres[row["list"]]
-            codes, errors = quantiser.encode(held - centre)
-            reach = (radius + errors + 1e-9) ** 2
-            links, held_links, ends = np.zeros(len(q_ids), np.int64), np.zeros(len(ids), np.int64), []
-            for begin in range(0, len(q_ids), 256):
-                some = asked[begin:begin + 256]
-                far = np.zeros((len(some), len(ids)))
+            (a_ids, a_copies, a_rows), (b_ids, b_copies, b_rows) = (
+                (blocks.longs(row[f"{x}_vec_id"]), blocks.longs(row[f"{x}_copies"]), blocks.matrix(row[f"{x}_vector"], row[f"{x}_n"])) for x in "ab")
+            a_list, b_list = row["a_list"], row["b_list"]
+            same = (a_list, row["a_part"]) == (b_list, row["b_part"])
+            if a_list != b_list:
+                a_near = np.flatnonzero(quantiser.reachable(a_rows, a_list, radius)[:, b_list])
+                b_near = np.flatnonzero(quantiser.reachable(b_rows, b_list, radius)[:, a_list])
+                a_ids, a_copies, a_rows = a_ids[a_near], a_copies[a_near], a_rows[a_near]
+                b_ids, b_copies, b_rows = b_ids[b_near], b_copies[b_near], b_rows[b_near]
+            if not len(a_ids) or not len(b_ids):
+                continue
+            centre = quantiser.centres[b_list]
+            codes, errors = quantiser.encode(b_rows - centre)
+            reach = ((radius + errors + 1e-6) ** 2).astype(np.float32)
+            a_links, b_links = np.zeros(len(a_ids), np.int64), np.zeros(len(b_ids), np.int64)
+            both, place = np.unique(np.concatenate([a_ids, b_ids]), return_inverse=True)
+            label = every = np.arange(len(both))
+            for begin in range(0, len(a_ids), 256):
+                some = a_rows[begin:begin + 256]
+                far = np.zeros((len(some), len(b_ids)), np.float32)
                 for j, (p, words) in enumerate(zip(quantiser.parts, quantiser.words, strict=True)):
-                    far += distances((some - centre)[:, p], words)[:, codes[:, j]]
+                    far += distances((some - centre)[:, p], words).astype(np.float32).take(codes[:, j], axis=1)
                 a, b = np.nonzero(far <= reach)
-                near = np.einsum("ij,ij->i", some[a], held[b]) >= cosine - 1e-15
-                near &= q_ids[begin + a] != ids[b]
+                if same:
+                    a, b = a[begin + a < b], b[begin + a < b]
+                # Among many near vectors, one matrix product costs less than their single cosines.
+                cosines = (some @ b_rows.T)[a, b] if 64 * len(a) > far.size else np.einsum("ij,ij->i", some[a], b_rows[b])
+                near = cosines >= cosine - 1e-15
                 a, b = a[near] + begin, b[near]
-                np.add.at(links, a, copies[b])
-                # A vector that does not look into the other's list learns of the link here.
-                unaware = (near_lists[b] != q_home[a][:, None]).all(1)
-                np.add.at(held_links, b[unaware], q_copies[a[unaware]])
-                ends.append(np.stack([a, b]))
-            a, b = np.concatenate(ends, 1)
-            both, place = np.unique(np.concatenate([q_ids, ids]), return_inverse=True)
-            label = local_links(len(both), place[a], place[len(q_ids) + b])
+                a_links += np.bincount(a, b_copies[b], len(a_ids)).astype(np.int64)
+                b_links += np.bincount(b, a_copies[a], len(b_ids)).astype(np.int64)
+                if len(a):
+                    label = local_links(len(both), np.append(place[a], every), np.append(place[len(a_ids) + b], label))
             total = np.zeros(len(both), np.int64)
-            total[place[:len(q_ids)]] += links
-            total[place[len(q_ids):]] += held_links
-            told = np.flatnonzero((total > 0) | (label != np.arange(len(both))))
+            total[place[:len(a_ids)]] += a_links
+            total[place[len(a_ids):]] += b_links
+            told = np.flatnonzero((total > 0) | (label != every))
             yield pa.RecordBatch.from_pydict({"vec_id": both[told], "links": total[told], "other": both[label[told]]})
 
     return pairs.mapInArrow(compare, "vec_id long, links long, other long")
@@ -173,8 +193,7 @@ def vector_duplicate_groups(embeddings: DataFrame, cosine: float = 0.95) -> Data
 
     Vectors are linked if their cosine in double precision is at least ``cosine``.  Null and zero vectors
     and those with null or non-finite components link with nothing; vectors only link with others of
-    their length.  Equal vectors are compared once and counted as often as they occur.  Among more than
-    ``PROBES`` squared vectors, few links can be missed (see the module's text); none is told wrongly.
+    their length.  Equal vectors are compared once and counted as often as they occur.
     """
     doubles = F.transform("embedding", lambda x: x.cast("double"))
     rows = embeddings.where(blocks.usable("embedding") & F.col("vec_id").isNotNull()).select("vec_id", doubles.alias("vector"))
