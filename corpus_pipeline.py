@@ -53,8 +53,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Training sequences of several lengths that hold every document."""
-    return packing.pack_documents(docs)
+    """Training sequences of several lengths that hold the text of every document as the stages before left it."""
+    return packing.packed_texts(docs)
 
 
 STAGES = [
@@ -67,7 +67,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every stage in turn over the ``documents`` table; returns the packed sequences."""
+    """Every stage in turn over the ``documents`` table; returns the packed sequences with their texts."""
     folder = f"{shared_root(spark)}/corpus/{uuid.uuid4().hex}"
     docs = read_table(spark, sf_dir, "documents")
     for number, (name, stage) in enumerate(STAGES):

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from trialgrid.llm.text import word_count
 from trialgrid.operators.joins import materialize
 
+# A word with the space after it, and before the first one.
+SPACED_WORD = r"(?:^[\x20\x09-\x0D]++)?+[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+"
 LENGTHS = (512, 1024, 2048, 4096)
 # Pieces packed together; large shares waste less, small ones need less memory.
 SHARE_ROWS = 20_000
@@ -82,3 +84,25 @@ def pack_documents(documents: DataFrame, capacities: tuple[int, ...] = LENGTHS,
 
     return pieces.groupBy("share").applyInPandas(
         pack, "sequence_id long, capacity int, used long, doc_ids array<long>, starts array<long>, lengths array<long>")
+
+
+def packed_texts(documents: DataFrame, capacities: tuple[int, ...] = LENGTHS, share_rows: int = SHARE_ROWS) -> DataFrame:
+    """``pack_documents`` with ``texts``: what each piece says, as this very row of ``documents`` has it.
+
+    Rows are told apart even if they share an id.  The pieces of a row in order give its text, spaces
+    included; a text without words is empty.
+    """
+    rows = materialize(documents.select("doc_id", "text", F.monotonically_increasing_id().alias("row_id")))
+    packed = materialize(pack_documents(rows.select(F.col("row_id").alias("doc_id"), "text"), capacities, share_rows))
+    longest = max(capacities)
+    cut = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(f"(?:{SPACED_WORD}){{1,{longest}}}+"), F.lit(0))
+    # The end mark can be a piece of its own, after the last word.
+    said = rows.select("row_id", "doc_id", F.posexplode(F.concat(cut, F.array(F.lit("")))).alias("_n", "text"))
+    said = said.select("row_id", (F.col("_n") * F.lit(longest).cast("long")).alias("start"), "doc_id", "text")
+    pieces = packed.select("sequence_id", "capacity", "used", F.posexplode(F.arrays_zip("doc_ids", "starts", "lengths")).alias("place", "piece"))
+    pieces = pieces.select("sequence_id", "capacity", "used", "place", F.col("piece.doc_ids").alias("row_id"),
+                           F.col("piece.starts").alias("start"), F.col("piece.lengths").alias("length"))
+    held = pieces.join(said, ["row_id", "start"]).groupBy("sequence_id", "capacity", "used").agg(
+        F.sort_array(F.collect_list(F.struct("place", "doc_id", "start", "length", "text"))).alias("held"))
+    return held.select("sequence_id", "capacity", "used", F.col("held.doc_id").alias("doc_ids"), F.col("held.start").alias("starts"),
+                       F.col("held.length").alias("lengths"), F.col("held.text").alias("texts"))
