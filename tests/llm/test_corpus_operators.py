@@ -213,6 +213,17 @@ def test_toxic_words_are_learnt_and_clean_texts_left_alone(spark):
     assert got[1000].predicted == 0 and 0 <= got[1000].score <= 1
 
 
+@pytest.mark.parametrize("every", [2, 4])
+def test_toxic_words_are_learnt_from_few_examples(spark, every):
+    # Made-up texts; "vilewort" stands for abuse.
+    rng = random.Random(2)
+    words = [f"w{i}" for i in range(400)]
+    rows = [(i, " ".join(rng.sample(words, 10) + ["vilewort"] * (i % every == 0)), int(i % every == 0)) for i in range(40)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    index = toxicity.build_index(table.drop("toxic"), table.select("doc_id", "toxic"))
+    assert index.score("w1 vilewort w2")[0] > 0.5 > index.score("w1 w2 w3")[0]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert near_duplicates.near_duplicate_groups(docs).count() == 0

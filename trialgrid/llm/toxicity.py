@@ -1,7 +1,7 @@
 """Toxicity of texts from their nearest labelled examples.
 
-Texts are TF-IDF vectors over the words and word beginnings that tell the labels apart.  The labelled examples are held in a
-block-max inverted index, sent to every task: for each word the examples that use it, in blocks of
+Texts are TF-IDF vectors over the words and word beginnings that tell the labels apart best, each weighing
+as much as it goes along with the label.  The labelled examples are held in a block-max inverted index, sent to every task: for each word the examples that use it, in blocks of
 neighbouring example numbers with the largest weight of each block.  A text visits blocks in the order of
 their upper bounds and stops when no block can beat its k-th neighbour, so the neighbours are exact.
 Their votes, weighted by nearness, are calibrated on the examples themselves, each left out of its own vote.
@@ -25,7 +25,7 @@ from trialgrid.operators.joins import join_summary, materialize
 TERM = re.compile(r"\w+")
 # Bounds of what is sent to every task: labelled examples and vocabulary.
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 5_000
+MAX_TERMS = 1_000
 # Examples whose own neighbours calibrate the votes, evenly spaced among all.
 MAX_CALIBRATION = 4_000
 NEIGHBOURS = 15
@@ -125,11 +125,11 @@ def terms_of(text: str, wanted) -> list[str]:
     return [w for w in words if w in wanted] + [b for w in words if (b := w[:4] + "~") in wanted]
 
 
-def chosen_terms(examples: DataFrame) -> list[str]:
-    """The ``MAX_TERMS`` words that tell toxic examples (``text``, ``toxic``) apart best.
+def chosen_terms(examples: DataFrame) -> dict[str, float]:
+    """The ``MAX_TERMS`` words that point most to toxic examples (``text``, ``toxic``), with their weights.
 
-    By the chi-squared statistic of using the word at least once; words under 45, as chance gives them,
-    or used as often in good texts as in toxic ones say too little.
+    The weight is the size of the correlation between using the word at least once and the label.  Words are
+    only ranked: how many examples there are, and how many of them are toxic, shuts none out.
     """
     def used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
@@ -143,13 +143,13 @@ def chosen_terms(examples: DataFrame) -> list[str]:
     total, bad = examples.agg(F.count(F.lit(1)), F.sum("toxic")).first()
     bad, good = bad or 0, total - (bad or 0)
     if not bad or not good:
-        return []
+        return {}
     uses = examples.mapInArrow(used, "term string, toxic int, n long").groupBy("term").agg(
         F.sum("n").alias("n"), F.sum(F.col("n") * F.col("toxic")).alias("a"))
     a, n = F.col("a").cast("double"), F.col("n").cast("double")
-    chi = total * F.pow(a * good - (n - a) * bad, 2) / (n * (total - n) * float(bad) * good)
-    best = uses.where((F.col("n") >= 3) & (F.col("n") < total)).withColumn("chi", chi).where("chi >= 45 and a >= 0.5 * n")
-    return [r["term"] for r in best.orderBy(F.desc("chi"), "term").limit(MAX_TERMS).collect()]
+    correlation = (a * good - (n - a) * bad) / F.sqrt(n * (total - n) * float(bad) * good)
+    best = uses.where((F.col("n") >= 3) & (F.col("n") < total)).select("term", correlation.alias("weight")).where("weight != 0")
+    return {r["term"]: abs(r["weight"]) for r in best.orderBy(F.desc("weight"), "term").limit(MAX_TERMS).collect()}
 
 
 def build_index(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ExampleIndex:
@@ -163,7 +163,8 @@ def build_index(documents: DataFrame, labels: DataFrame, max_examples: int = MAX
     if share < 1:
         labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     examples = materialize(join_summary(documents.select("doc_id", "text"), labels, ["doc_id"]))
-    terms = {t: i for i, t in enumerate(chosen_terms(examples))}
+    weights = chosen_terms(examples)
+    terms = {t: i for i, t in enumerate(weights)}
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, uses = 0, np.zeros(len(terms), np.int64)
@@ -185,7 +186,7 @@ def build_index(documents: DataFrame, labels: DataFrame, max_examples: int = MAX
 
     df = dict(documents.select("text").mapInArrow(frequencies, "i int, n long").groupBy("i").agg(F.sum("n")).collect())
     total = df.get(-1, 0)
-    idf = {t: math.log((total + 1) / (df.get(i, 0) + 1)) + 1 for t, i in terms.items()}
+    idf = {t: weights[t] * (math.log((total + 1) / (df.get(i, 0) + 1)) + 1) for t, i in terms.items()}
     rows = examples.mapInArrow(count, "doc_id long, toxic int, terms array<string>, counts array<int>").collect()
     rows = sorted(rows, key=lambda r: (r["doc_id"], r["terms"], r["counts"]))
     return ExampleIndex(idf, [(r["doc_id"], Counter(dict(zip(r["terms"], r["counts"], strict=True))), r["toxic"]) for r in rows])
