@@ -168,9 +168,14 @@ def spans_text(spans) -> F.Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
 
 
+def number_of(kind: int) -> F.Column:
+    """How many base entities are of a kind."""
+    return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long")
+
+
 def pii_digest(documents: DataFrame) -> DataFrame:
     """Per document: number of base entities of each kind, a digest of them, and all spans as text."""
     found = find_pii(documents.select("doc_id", "text"), keep_text=False)
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)]
+    counts = [number_of(k).alias(f"n_{name}") for k, name in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(spans_text(F.col("base")), 256).alias("base_sha256"),
                         spans_text(F.col("spans")).alias("spans"))

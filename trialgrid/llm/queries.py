@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialgrid.llm import language_model, mixing, near_duplicates, packing, pii, repeated_passages, top_search, toxicity, vector_duplicates, warc
+from trialgrid.llm import (collocations, hard_negatives as negatives, language_model, mixing, near_duplicates, packing, pii, quality_rules,
+                           repeated_passages, top_search, toxicity, vector_duplicates, warc)
 from trialgrid.sources.tables import read_table
 
 
@@ -57,3 +58,18 @@ def text_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
 def without_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document without passages that occur more than once."""
     return repeated_passages.repeat_digest(read_table(spark, base_dir, "documents"))
+
+
+def corpus_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, base_dir, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality counts of every document, and whether to keep it."""
+    return quality_rules.quality_verdicts(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+
+
+def hard_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Negatives that score nearly as high as the positives of every hundredth vector."""
+    return negatives.mine_embeddings(read_table(spark, base_dir, "embeddings"))

@@ -69,18 +69,22 @@ def spans_hash(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
     return mix((sums[end] - sums[start]) * powers(pow(BASE, -1, 2**64), len(sums))[start])
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of a chunk, in order, and the number of words of each row."""
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets) - 1, np.int64)
-    inside = IS_WORD[data]
-    first = np.zeros(len(data) + 1, bool)
+def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the unbroken runs of ``inside``; a run ends where its row does."""
+    first = np.zeros(len(inside) + 1, bool)
     first[offsets] = True
     start = inside.copy()
     start[1:] &= ~inside[:-1] | first[1:-1]
     end = inside.copy()
     end[:-1] &= ~inside[1:] | first[1:-1]
-    start, end = np.flatnonzero(start), np.flatnonzero(end) + 1
+    return np.flatnonzero(start), np.flatnonzero(end) + 1
+
+
+def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of a chunk, in order, and the number of words of each row."""
+    if not len(data):
+        return np.zeros(0, np.uint64), np.zeros(len(offsets) - 1, np.int64)
+    start, end = runs(IS_WORD[data], offsets)
     counts = np.diff(np.searchsorted(start, offsets))
     return spans_hash(prefix_sums(data, LOWER_CODES), start, end), counts
 
