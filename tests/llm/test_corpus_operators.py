@@ -221,7 +221,8 @@ def test_toxic_words_are_learnt_from_few_examples(spark, every):
     rows = [(i, " ".join(rng.sample(words, 10) + ["vilewort"] * (i % every == 0)), int(i % every == 0)) for i in range(40)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     index = toxicity.build_index(table.drop("toxic"), table.select("doc_id", "toxic"))
-    assert index.score("w1 vilewort w2")[0] > 0.5 > index.score("w1 w2 w3")[0]
+    (bad, _), (good, _) = index.score(["w1 vilewort w2", "w1 w2 w3"], [None, None])
+    assert bad > 0.5 > good
 
 
 def test_empty_tables(spark):

@@ -6,8 +6,9 @@ phrase not proposed whose shorter phrases are.  If a phrase of the border turns
 may have been missed, and another pass counts those that the finding makes possible, until nothing is open.
 So the sample decides how many passes are needed, never what is found.
 
-Tasks know the proposed phrases from a bitmap of their hashes.  A wrong hit in it only has a phrase counted
-that need not be: counts are kept by the phrases' own text.
+These passes count by hash and send whole arrays of counts between tasks, since most phrases are rare.  Phrases
+that share a hash can only make each other look too frequent; a last pass counts what is left by its text.
+Tasks know the phrases found so far from a bitmap, where a wrong hit likewise costs time only.
 """
 
 from __future__ import annotations
@@ -16,10 +17,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialgrid.llm import tokens
+from trialgrid.llm.arrays import squeeze, squeeze_rising, unsqueeze, unsqueeze_rising
 from trialgrid.operators.joins import join_summary, materialize
 
 # Words lie between blanks; a phrase never goes over a break.
@@ -34,7 +37,9 @@ SAMPLE_SHARE = 0.1
 SAMPLE_COUNT = 2
 # The bitmap has 16 bits for each phrase, up to 32 MB.
 MIN_BITS, MAX_BITS = 2**20, 2**28
-COUNTED = "lang string, size int, phrase string, hash long, proposed boolean, n long"
+# Bytes of text whose phrases one task counts, and bytes of a phrase's hash.
+PART_BYTES = 8_000_000
+HASH_BYTES = 6
 
 
 def contains(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -54,72 +59,112 @@ def bitmap_of(phrases: DataFrame) -> np.ndarray:
     return out
 
 
-def count_phrases(texts: DataFrame, max_words: int, bitmaps: list[np.ndarray]) -> DataFrame:
-    """How often phrases of up to ``max_words`` words occur in ``texts`` (lang, seed, text).
+class Words:
+    """The words of a chunk of texts, with hashes that differ by language."""
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, seeds: np.ndarray):
+        self.start, self.end = tokens.runs(IS_WORD[data], offsets)
+        self.row = np.searchsorted(offsets, self.start, "right") - 1
+        self.hashes = tokens.mix(tokens.spans_hash(tokens.prefix_sums(data, tokens.LOWER_CODES), self.start, self.end) + seeds[self.row])
+        breaks = np.concatenate([[0], np.cumsum(BREAKS[data])])
+        # Whether a phrase can go on from each word to the next.
+        self.joined = (breaks[self.end[:-1]] == breaks[self.start[1:]]) & (self.row[:-1] == self.row[1:])
+
+    def phrases(self, max_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """(size, first words, hashes) of all phrases, size by size."""
+        at, found = np.arange(len(self.hashes)), self.hashes
+        for size in range(1, max_words + 1):
+            if size > 1:
+                more = np.append(self.joined, False)[at + size - 2]
+                at, found = at[more], found[more]
+                found = tokens.mix(found * np.uint64(31) + self.hashes[at + size - 1])
+            yield size, at, found >> np.uint64(64 - 8 * HASH_BYTES)
+
+
+def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, Words]]:
+    """(rows, bytes, words) of the texts, a few megabytes at a time."""
+    for batch in batches:
+        seeds = batch.column("seed").to_numpy().view(np.uint64)
+        for row, data, offsets in tokens.text_chunks(batch.column("text")):
+            yield batch.slice(row, len(offsets) - 1), data, Words(data, offsets, seeds[row:row + len(offsets) - 1])
+
+
+def often_counted(texts: DataFrame, max_words: int, bitmaps: list[np.ndarray], least: int, parts: int) -> DataFrame:
+    """Phrases of ``texts`` (seed, text) that occur ``least`` times, by hash: size, hash, proposed.
 
     Without bitmaps all phrases count.  Otherwise those do whose shorter phrases are all in the last bitmap
     but not all in an earlier one, with single words only in the first pass.  ``proposed`` says whether the
-    phrase itself is in the last bitmap.  The row of size 0 is the number of all words of a language.
+    phrase itself is in the last bitmap.
     """
     shared = texts.sparkSession.sparkContext.broadcast(bitmaps)
 
-    def rows_of(column: pa.Array, where: np.ndarray, seeds: np.ndarray, langs: pa.Array, data: np.ndarray, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
-        start, end = tokens.runs(IS_WORD[data], offsets)
-        if not len(start):
-            return
-        row = np.searchsorted(offsets, start, "right") - 1
-        word = tokens.mix(tokens.spans_hash(tokens.prefix_sums(data, tokens.LOWER_CODES), start, end) + seeds[row])
-        breaks = np.concatenate([[0], np.cumsum(BREAKS[data])])
-        joined = np.append((breaks[end[:-1]] == breaks[start[1:]]) & (row[:-1] == row[1:]), False)
-        # Words and the gaps between them as one array over the text.
-        edges = np.stack([start, end], 1).reshape(-1)
-        pieces = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(LOWER[data])])
-        _, code = np.unique(word, return_inverse=True)
-        at, hashes = np.arange(len(word)), word
-        inside = [contains(b, word) for b in shared.value]
-        if len(inside) <= 1:
-            totals = np.bincount(row)
-            used = np.flatnonzero(totals)
-            yield rows(langs.take(pa.array(where[used])), 0, pa.array([""] * len(used)), np.zeros(len(used), np.uint64), np.ones(len(used), bool), totals[used])
-        for size in range(1, max_words + 1):
-            if size > 1:
-                at = at[joined[at + size - 2]]
-                shorter = [found[at] & found[at + 1] for found in inside]
-                longer = tokens.mix(hashes[at] * np.uint64(31) + word[at + size - 1])
-                hashes = np.zeros(len(word), np.uint64)
-                hashes[at] = longer
-                inside = [np.zeros(len(word), bool) for _ in shorter]
-                for found, bitmap in zip(inside, shared.value, strict=True):
-                    found[at] = contains(bitmap, longer)
-                chosen = at[shorter[-1] & ~np.any([*shorter[:-1], np.zeros(len(at), bool)], axis=0)] if shorter else at
-            elif len(inside) > 1:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, words in chunks(batches):
+            shorter = [np.zeros(0, bool) for _ in shared.value]
+            for size, at, hashes in words.phrases(max_words):
+                wanted = np.full(len(at), size > 1 or len(shorter) < 2)
+                if size > 1 and shorter:
+                    both = [found[at] & found[at + 1] for found in shorter]
+                    wanted = both.pop() & ~np.any([*both, np.zeros(len(at), bool)], axis=0)
+                for n, bitmap in enumerate(shared.value):
+                    shorter[n] = np.zeros(len(words.hashes), bool)
+                    shorter[n][at] = contains(bitmap, hashes)
+                found, counts = np.unique(hashes[wanted], return_counts=True)
+                cuts = np.searchsorted(owner(found, parts), np.arange(parts + 1))
+                used = np.flatnonzero(np.diff(cuts))
+                yield pa.RecordBatch.from_pydict({
+                    "part": pa.array(used, pa.int64()), "size": pa.array([size] * len(used), pa.int32()),
+                    "hashes": pa.array([squeeze_rising(found[cuts[p]:cuts[p + 1]], HASH_BYTES) for p in used], pa.binary()),
+                    "counts": pa.array([squeeze(counts[cuts[p]:cuts[p + 1]].astype(np.uint32)) for p in used], pa.binary())})
+
+    def answer(table: pa.Table) -> pa.Table:
+        sizes, out = table.column("size").to_numpy(), []
+        for size in np.unique(sizes):
+            some = table.filter(pa.array(sizes == size))
+            found, place = np.unique(np.concatenate([unsqueeze_rising(x, HASH_BYTES) for x in some.column("hashes").to_pylist()]), return_inverse=True)
+            often = found[np.bincount(place, np.concatenate([unsqueeze(x, np.uint32) for x in some.column("counts").to_pylist()])) >= least]
+            known = contains(shared.value[-1], often) if shared.value else np.ones(len(often), bool)
+            out.append(pa.table({"size": pa.array(np.full(len(often), size, np.int32)), "hash": often.view(np.int64), "proposed": known}))
+        return pa.concat_tables(out)
+
+    asked = texts.select("seed", "text").mapInArrow(ask, "part long, size int, hashes binary, counts binary")
+    return asked.groupBy("part").applyInArrow(answer, "size int, hash long, proposed boolean")
+
+
+def owner(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """Which part counts each hash; rises with the hash."""
+    return (hashes >> np.uint64(8 * HASH_BYTES - 32)) * np.uint64(parts) >> np.uint64(32)
+
+
+def count_by_text(texts: DataFrame, max_words: int, bitmap: np.ndarray) -> DataFrame:
+    """Exact counts of the phrases in ``bitmap``: lang, size, phrase, n.  Size 0 counts all words."""
+    shared = texts.sparkSession.sparkContext.broadcast(bitmap)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, words in chunks(batches):
+            if not len(words.start):
                 continue
-            else:
-                chosen = at
-            key = code[chosen]
-            for k in range(1, size):
-                key = (np.unique(key, return_inverse=True)[1] if k > 1 else key) * len(word) + code[chosen + k]
-            _, sample, counts = np.unique(key, return_index=True, return_counts=True)
-            first = chosen[sample]
-            text = [pieces.take(pa.array(2 * (first + k))) for k in range(size)]
-            phrase = pa.compute.binary_join_element_wise(*text, pa.scalar(" ", pa.large_string())) if size > 1 else text[0]
-            known = inside[-1][first] if inside else np.ones(len(first), bool)
-            yield rows(langs.take(pa.array(where[row[first]])), size, phrase, hashes[first], known, counts)
-
-    def rows(lang, size, phrase, hashes, proposed, counts) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({
-            "lang": lang, "size": pa.array(np.full(len(counts), size, np.int32)), "phrase": phrase.cast(pa.string()),
-            "hash": hashes.view(np.int64), "proposed": proposed, "n": counts.astype(np.int64)})
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seeds = batch.column("seed").to_numpy().view(np.uint64)
-            for row, data, offsets in tokens.text_chunks(batch.column("text")):
-                where = np.arange(row, row + len(offsets) - 1)
-                yield from rows_of(batch.column("text"), where, seeds[where], batch.column("lang"), data, offsets)
-
-    found = texts.mapInArrow(read, COUNTED)
-    return found.groupBy("lang", "size", "phrase", "hash", "proposed").agg(F.sum("n").alias("n"))
+            langs = rows.column("lang")
+            totals = np.bincount(words.row)
+            used = np.flatnonzero(totals)
+            yield pa.RecordBatch.from_pydict({"lang": langs.take(pa.array(used)), "size": np.zeros(len(used), np.int32), "phrase": [""] * len(used), "n": totals[used]})
+            # Words and the gaps between them as one array over the text.
+            edges = np.stack([words.start, words.end], 1).reshape(-1)
+            pieces = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(LOWER[data])])
+            _, code = np.unique(words.hashes, return_inverse=True)
+            for size, at, hashes in words.phrases(max_words):
+                at = at[contains(shared.value, hashes)]
+                key = code[at]
+                for k in range(1, size):
+                    key = (np.unique(key, return_inverse=True)[1] if k > 1 else key) * len(code) + code[at + k]
+                _, sample, counts = np.unique(key, return_index=True, return_counts=True)
+                text = [pieces.take(pa.array(2 * (at[sample] + k))) for k in range(size)]
+                phrase = pc.binary_join_element_wise(*text, pa.scalar(" ", pa.large_string())) if size > 1 else text[0]
+                yield pa.RecordBatch.from_pydict({
+                    "lang": langs.take(pa.array(words.row[at[sample]])), "size": np.full(len(sample), size, np.int32), "phrase": phrase.cast(pa.string()), "n": counts})
+
+    found = texts.select("lang", "seed", "text").mapInArrow(count, "lang string, size int, phrase string, n long")
+    return found.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
 
 
 def frequent_phrases(documents: DataFrame, max_words: int = 3, min_count: int = 10) -> DataFrame:
@@ -129,19 +174,19 @@ def frequent_phrases(documents: DataFrame, max_words: int = 3, min_count: int =
     Reads ``lang`` (null: ``und``) and ``text`` (null: empty).  A-Z count as a-z.
     """
     lang = F.coalesce("lang", F.lit("und"))
-    texts = documents.select(lang.alias("lang"), F.xxhash64(lang).alias("seed"), "text")
     drawn = F.pmod(F.xxhash64(*[c for c in ("doc_id", "text") if c in documents.columns]), F.lit(1000)) < int(1000 * SAMPLE_SHARE)
-    sample = documents.where(drawn).select(lang.alias("lang"), F.xxhash64(lang).alias("seed"), "text")
-    proposed = count_phrases(sample, max_words - 1, []).where((F.col("n") >= SAMPLE_COUNT) & (F.col("size") > 0))
-    bitmaps = [bitmap_of(materialize(proposed.select("hash")))]
+    texts = documents.select(lang.alias("lang"), F.xxhash64(lang).alias("seed"), "text", drawn.alias("drawn"))
+    parts = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
+    proposed = materialize(often_counted(texts.where("drawn"), max_words - 1, [], SAMPLE_COUNT, parts))
+    bitmaps = [bitmap_of(proposed)]
     found: DataFrame | None = None
     while True:
-        counted = materialize(count_phrases(texts, max_words, bitmaps).where((F.col("n") >= min_count) | (F.col("size") == 0)))
+        counted = materialize(often_counted(texts, max_words, bitmaps, min_count, parts))
         found = counted if found is None else found.union(counted)
         # Frequent phrases that were not proposed can be part of longer ones that no pass has counted.
         if counted.where((F.col("size") < max_words) & ~F.col("proposed")).isEmpty():
-            return found.select("lang", "size", "phrase", "n")
-        bitmaps.append(bitmap_of(found.where((F.col("size") > 0) & (F.col("size") < max_words))))
+            return count_by_text(texts, max_words, bitmap_of(found)).where((F.col("n") >= min_count) | (F.col("size") == 0))
+        bitmaps.append(bitmap_of(found.where(F.col("size") < max_words)))
 
 
 def joined_words(words: Column, first: Column, size: Column) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialgrid.llm import tokens
+from trialgrid.llm.arrays import squeeze, squeeze_rising, unsqueeze, unsqueeze_rising
 from trialgrid.llm.blocks import rows_of
 from trialgrid.operators.joins import materialize
 
@@ -30,33 +31,6 @@ RELIABLE = 5
 END = np.uint64(0x454E44)
 
 
-def squeeze(values: np.ndarray) -> bytes:
-    """Compressed bytes of an array, stored byte by byte of its items since most counts are small."""
-    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
-    return len(values).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
-
-
-def unsqueeze(data: bytes, kind=np.int64) -> np.ndarray:
-    n, size = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
-    planes = np.frombuffer(pa.decompress(data[8:], n * size, codec="zstd", asbytes=True), np.uint8) if n else np.zeros(0, np.uint8)
-    return np.ascontiguousarray(planes.reshape(size, n).T).reshape(-1).view(kind)
-
-
-def squeeze_rising(values: np.ndarray, width: int) -> bytes:
-    """Compressed bytes of unsigned numbers below 256 ** ``width`` that mostly rise, stored as their steps."""
-    steps = np.diff(values.astype(np.uint64), prepend=np.uint64(0))
-    planes = steps.view(np.uint8).reshape(len(values), 8)[:, :width].T.tobytes()
-    return len(values).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
-
-
-def unsqueeze_rising(data: bytes, width: int) -> np.ndarray:
-    n = int.from_bytes(data[:8], "little")
-    steps = np.zeros((n, 8), np.uint8)
-    if n:
-        steps[:, :width] = np.frombuffer(pa.decompress(data[8:], n * width, codec="zstd", asbytes=True), np.uint8).reshape(width, n).T
-    return np.cumsum(steps.reshape(-1).view(np.uint64), dtype=np.uint64) & np.uint64(256 ** width - 1)
-
-
 def discounts(spectrum: list[int]) -> np.ndarray:
     """Katz's Good-Turing factors for counts 0 .. RELIABLE + 1, given how many entries have counts 1, 2, ...
 

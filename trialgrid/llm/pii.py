@@ -72,7 +72,7 @@ def contexts(text: str, start: int) -> list[str]:
     return [" ".join(seen[-n:]) for n in (2, 3) if len(seen) >= n and not any(c.isdigit() for w in seen[-n:] for c in w)]
 
 
-def find_mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def find_mentions(batches: Iterator[pa.RecordBatch], keep_text: bool) -> Iterator[pa.RecordBatch]:
     """Per text: base entities, and every pattern-and-instance pair with the instance's place."""
     mention = pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32()), ("instance", pa.string()), ("patterns", pa.list_(pa.string()))])
     for batch in batches:
@@ -87,7 +87,8 @@ def find_mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     if ctx := contexts(text, m.start()):
                         rows.append(dict(kind=-1, start=m.start(), end=m.end(), instance=m[0].lower(), patterns=ctx))
             out.append(rows)
-        yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(out, pa.list_(mention))], names=["row", "mentions"])
+        rest = batch if keep_text else batch.drop_columns("text")
+        yield rest.append_column("mentions", pa.array(out, pa.list_(mention)))
 
 
 def trusted_patterns(mentions: DataFrame, turns: int = 3, min_seeds: int = 3, trust: float = 0.8) -> DataFrame:
@@ -123,9 +124,12 @@ def find_pii(documents: DataFrame, keep_text: bool = True, turns: int = 3, min_s
     dropped unless ``keep_text``.
     """
     kept = [c for c in documents.columns if c not in ("base", "spans") and (keep_text or c != "text")]
-    packed = documents.select("text", F.struct(*kept).alias("row"))
-    schema = packed.select("row").schema.add("mentions", T.DataType.fromDDL(MENTIONS))
-    rows = materialize(packed.mapInArrow(find_mentions, schema).withColumn("row_id", F.monotonically_increasing_id()))
+    rest = F.struct(F.lit(0).alias("_"), *[c for c in kept if c != "text"])
+    packed = documents.select("text", rest.alias("row"))
+    sent = packed if keep_text else packed.drop("text")
+    schema = T.StructType([*sent.schema.fields, T.StructField("mentions", T.DataType.fromDDL(MENTIONS))])
+    read = packed.mapInArrow(lambda batches: find_mentions(batches, keep_text), schema)
+    rows = materialize(read.withColumn("row_id", F.monotonically_increasing_id()))
     mentions = rows.select("row_id", F.explode("mentions").alias("m")).select("row_id", "m.*")
     trusted = trusted_patterns(mentions, turns, min_seeds, trust).withColumnRenamed("kind", "taught")
     unknown = mentions.where("kind < 0").withColumn("pattern", F.explode("patterns"))
@@ -135,7 +139,7 @@ def find_pii(documents: DataFrame, keep_text: bool = True, turns: int = 3, min_s
     base = F.transform(F.filter("mentions", lambda m: m["kind"] >= 0), lambda m: F.struct(m["kind"], m["start"], m["end"]))
     spans = F.array_sort(F.concat("base", F.coalesce("added", F.array().cast("array<struct<kind:int,start:int,end:int>>"))))
     out = join_summary(rows.withColumn("base", base), added, ["row_id"], "left").withColumn("spans", spans)
-    return out.select(*[F.col("row").getField(c).alias(c) for c in kept], "base", "spans")
+    return out.select(*[F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in kept], "base", "spans")
 
 
 def redact(documents: DataFrame) -> DataFrame:
@@ -146,8 +150,8 @@ def redact(documents: DataFrame) -> DataFrame:
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True):
-                out, at = [], 0
+            for text, spans in zip(batch.column("text"), batch.column("spans"), strict=True):
+                text, spans, out, at = text.as_py(), spans.as_py(), [], 0
                 for s in sorted(spans, key=lambda s: (s["start"], -s["end"])):
                     if s["start"] >= at:
                         out += [text[at:s["start"]], f"[{KINDS[s['kind']].upper()}]"]

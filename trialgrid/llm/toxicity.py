@@ -2,8 +2,8 @@
 
 Texts are TF-IDF vectors over the words and word beginnings that tell the labels apart best, each weighing
 as much as it goes along with the label.  The labelled examples are held in a block-max inverted index, sent to every task: for each word the examples that use it, in blocks of
-neighbouring example numbers with the largest weight of each block.  A text visits blocks in the order of
-their upper bounds and stops when no block can beat its k-th neighbour, so the neighbours are exact.
+neighbouring example numbers with the largest weight of each block.  Texts meet the blocks together, as
+matrices; a text skips every block whose upper bound can't beat its k-th neighbour, so the neighbours are exact.
 Their votes, weighted by nearness, are calibrated on the examples themselves, each left out of its own vote.
 """
 
@@ -29,41 +29,47 @@ MAX_TERMS = 1_000
 # Examples whose own neighbours calibrate the votes, evenly spaced among all.
 MAX_CALIBRATION = 4_000
 NEIGHBOURS = 15
-BLOCK = 128
+BLOCK = 256
+# Texts compared with a block at a time.
+TEXTS = 512
+DIGITS, PLACE_BITS = 100_000, 32
 
 
 class ExampleIndex:
-    """Sparse unit vectors with labels, searchable by exact cosine."""
+    """Sparse unit vectors with labels, searchable by cosine."""
 
     def __init__(self, idf: dict[str, float], examples: list[tuple[int, Counter, int]]):
         self.term_no = {t: i for i, t in enumerate(sorted(idf))}
         self.idf = np.array([idf[t] for t in sorted(idf)])
         vectors = [(key, self.vector(counts), label) for key, counts, label in examples]
-        empty = [label for _, v, label in vectors if not len(v[0])]
         self.base_rate = (sum(label for _, _, label in vectors) + 0.5) / (len(vectors) + 1)
-        self.empty_rate = (sum(empty) + self.base_rate) / (len(empty) + 1)
+        self.empty: dict[int, list[int]] = {}
+        for key, v, label in vectors:
+            if not len(v[0]):
+                self.empty.setdefault(key, []).append(label)
         vectors = sorted((v for v in vectors if len(v[1][0])), key=lambda v: (v[1][0][np.argmax(v[1][1])], v[0]))
         self.keys = np.array([v[0] for v in vectors], np.int64)
         self.labels = np.array([v[2] for v in vectors], float)
+        self.places: dict[int, list[int]] = {}
+        for n, key in enumerate(self.keys.tolist()):
+            self.places.setdefault(key, []).append(n)
         self.blocks = -(-len(vectors) // BLOCK)
-        # Per block: the row of each word in the block's table (-1: unused there), and the table of weights.
-        self.bounds = np.zeros((len(self.idf), self.blocks))
-        self.rows = np.full((self.blocks, len(self.idf)), -1, np.int32)
-        self.tables = []
+        # Per block: the words its examples use, their weights in each example, and the largest ones.
+        self.bounds = np.zeros((len(self.idf), self.blocks), np.float32)
+        self.used, self.tables = [], []
         for b in range(self.blocks):
             some = vectors[b * BLOCK:(b + 1) * BLOCK]
-            used = np.unique(np.concatenate([v[0] for _, v, _ in some]))
-            self.rows[b, used] = np.arange(len(used))
-            table = np.zeros((len(used), BLOCK), np.float32)
+            table = np.zeros((len(self.idf), len(some)), np.float32)
             for n, (_, (terms, weights), _) in enumerate(some):
-                table[self.rows[b, terms], n] = weights
-            self.tables.append(table)
-            self.bounds[used, b] = table.max(1)
+                table[terms, n] = weights
+            self.bounds[:, b] = table.max(1)
+            self.used.append(np.flatnonzero(self.bounds[:, b]))
+            self.tables.append(table[self.used[b]])
         self.levels = np.array([0.0, 1.0])
         self.rates = np.array([self.base_rate, self.base_rate])
         asked = np.unique(np.linspace(0, len(vectors) - 1, MAX_CALIBRATION).astype(int)) if vectors else np.zeros(0, int)
-        votes = [self.vote(*self.nearest(*vectors[n][1], without=n)) for n in asked]
-        self.calibrate(np.array(votes), self.labels[asked])
+        votes = [self.votes(*self.nearest([vectors[n][1] for n in some], self.keys[some].tolist())) for some in np.split(asked, range(TEXTS, len(asked), TEXTS))]
+        self.calibrate(np.concatenate(votes), self.labels[asked])
 
     def vector(self, counts: Counter) -> tuple[np.ndarray, np.ndarray]:
         """Numbers and weights of the vocabulary's words in a text: (1 + log tf) * idf, of unit length."""
@@ -72,29 +78,35 @@ class ExampleIndex:
         weights = (1 + np.log(np.array([n for _, n in known], float))) * self.idf[terms]
         return terms, weights / math.sqrt(weights @ weights) if len(terms) else weights
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """(examples, cosines) of the ``k`` nearest with a cosine above 0; of equally near ones, any."""
-        bound = weights @ self.bounds[terms] if len(terms) else np.zeros(0)
-        found, scores = np.zeros(0, np.int64), np.zeros(0)
-        for b in np.argsort(-bound, kind="stable"):
-            if bound[b] <= 0 or len(found) == k and bound[b] <= scores[-1] + 1e-6:
-                break
-            rows = self.rows[b, terms]
-            sums = weights[rows >= 0] @ self.tables[b][rows[rows >= 0]]
-            if 0 <= without - b * BLOCK < BLOCK:
-                sums[without - b * BLOCK] = 0
-            here = np.flatnonzero(sums > 0)
-            found, scores = np.concatenate([found, here + b * BLOCK]), np.concatenate([scores, sums[here]])
-            best = np.lexsort((found, -scores))[:k]
-            found, scores = found[best], scores[best]
-        return found, scores
-
-    def vote(self, found: np.ndarray, scores: np.ndarray) -> float:
+    def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]], keys: list, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
+        """(examples, cosines) of the ``k`` nearest of each vector with a cosine above 0, nearest first.
+
+        Examples of a vector's own key are no neighbours.  Cosines count to five digits, equal ones by the number
+        of the example.  Where there are fewer than ``k``, the rest have cosine 0.
+        """
+        asked = np.zeros((len(vectors), len(self.idf)), np.float32)
+        for n, (terms, weights) in enumerate(vectors):
+            asked[n, terms] = weights
+        own = [(n, at) for n, key in enumerate(keys) for at in self.places.get(key, ())]
+        bound = asked @ self.bounds
+        # Each neighbour as one number: its cosine, then its place counted from the end.
+        best = np.zeros((len(vectors), k), np.int64)
+        for b in np.argsort(-bound.sum(0), kind="stable"):
+            some = np.flatnonzero(bound[:, b] * DIGITS + 1 > best[:, -1] >> PLACE_BITS)
+            table = self.tables[b]
+            sums = np.rint(asked[np.ix_(some, self.used[b])] @ table * DIGITS).astype(np.int64)
+            for n, at in own:
+                if 0 <= at - b * BLOCK < table.shape[1] and bound[n, b] > 0 and (row := np.searchsorted(some, n)) < len(some) and some[row] == n:
+                    sums[row, at - b * BLOCK] = 0
+            marked = np.where(sums > 0, (sums << PLACE_BITS) + (1 << PLACE_BITS) - 1 - b * BLOCK - np.arange(table.shape[1]), 0)
+            best[some] = -np.sort(np.partition(-np.concatenate([best[some], marked], axis=1), k - 1, axis=1)[:, :k], axis=1)
+        return np.where(best > 0, (1 << PLACE_BITS) - 1 - (best & (1 << PLACE_BITS) - 1), 0), (best >> PLACE_BITS) / DIGITS
+
+    def votes(self, found: np.ndarray, scores: np.ndarray) -> np.ndarray:
         """Share of label 1 among neighbours, each weighing the inverse of its distance 1 - cosine."""
-        if not len(found):
-            return self.base_rate
         near = scores / (1.05 - np.minimum(scores, 1))
-        return float(near @ self.labels[found] / near.sum())
+        total = near.sum(1)
+        return np.where(total > 0, (near * self.labels[found]).sum(1) / np.where(total > 0, total, 1), self.base_rate)
 
     def calibrate(self, votes: np.ndarray, labels: np.ndarray, bins: int = 20) -> None:
         """Toxic share by vote: equal-sized bins, made monotone by pooling neighbours that fall."""
@@ -110,12 +122,23 @@ class ExampleIndex:
             self.levels = np.array([v / n for v, _, n in merged])
             self.rates = np.array([(y + self.base_rate) / (n + 1) for _, y, n in merged])
 
-    def score(self, text: str) -> tuple[float, list[int]]:
-        """Chance that the text is toxic, and the keys of the examples that say so."""
-        found, scores = self.nearest(*self.vector(Counter(terms_of(text, self.term_no))))
-        if not len(found):
-            return self.empty_rate, []
-        return float(np.interp(self.vote(found, scores), self.levels, self.rates)), self.keys[found].tolist()
+    def score(self, texts: list[str], keys: list) -> list[tuple[float, list[int]]]:
+        """Chance that each text is toxic, and the keys of the examples that say so.
+
+        A text's own label has no say in it, even if the text is one of the examples.
+        """
+        if not len(self.keys):
+            return [(self.base_rate, []) for _ in texts]
+        found, scores = self.nearest([self.vector(Counter(terms_of(t, self.term_no))) for t in texts], keys)
+        chance = np.interp(self.votes(found, scores), self.levels, self.rates)
+        out = []
+        for n, key in enumerate(keys):
+            if scores[n, 0] > 0:
+                out.append((float(chance[n]), self.keys[found[n][scores[n] > 0]].tolist()))
+            else:
+                labels = [label for k, some in self.empty.items() if k != key for label in some]
+                out.append(((sum(labels) + self.base_rate) / (len(labels) + 1), []))
+        return out
 
 
 def terms_of(text: str, wanted) -> list[str]:
@@ -194,20 +217,22 @@ def build_index(documents: DataFrame, labels: DataFrame, max_examples: int = MAX
 
 def score_toxicity(documents: DataFrame, index: ExampleIndex) -> DataFrame:
     """``documents`` with ``score`` (chance of being toxic) and ``evidence`` (doc_ids of the nearest
-    examples, nearest first).  Null and empty texts score as examples without telling words do.  Columns
+    examples, nearest first, without the document itself).  Null and empty texts score as examples without telling words do.  Columns
     that already have these names are replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(index)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shared.value.score(t or "") for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], pa.list_(pa.int64()))],
-                names=["row", "score", "evidence"])
+            for at in range(0, batch.num_rows, TEXTS):
+                some = batch.slice(at, TEXTS)
+                found = shared.value.score([t or "" for t in some.column("text").to_pylist()], some.column("doc_id").to_pylist())
+                yield pa.RecordBatch.from_arrays(
+                    [some.column("row"), pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], pa.list_(pa.int64()))],
+                    names=["row", "score", "evidence"])
 
     kept = [c for c in documents.columns if c not in ("score", "evidence")]
-    packed = documents.select("text", F.struct(*kept).alias("row"))
+    packed = documents.select("doc_id", "text", F.struct(*kept).alias("row"))
     out = packed.mapInArrow(scored, packed.select("row").schema.add("score", "double").add("evidence", T.ArrayType(T.LongType())))
     return out.select(*[F.col("row").getField(c).alias(c) for c in kept], "score", "evidence")
 
