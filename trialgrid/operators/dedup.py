@@ -33,11 +33,12 @@ def snapshot_rank(df: DataFrame) -> Column:
 
 
 def latest_snapshot_rows(df: DataFrame, key: str = "nct_number") -> DataFrame:
-    """One row per study: the row with the latest update date; equal dates go to the smallest status."""
+    """One row per study: the row with the latest update date; equal dates go to the smallest status, then to
+    the smallest row, column by column with nulls last."""
     cols = df.columns
-    best = df.groupBy(key).agg(F.min(F.struct(snapshot_rank(df).alias("r"),
-                                              F.struct(*[_q(c) for c in cols]).alias("row"))).alias("__m"))
-    return best.select("__m.row.*")
+    parts = [x for i, c in enumerate(cols) for x in (_q(c).isNull().alias(f"__n{i}"), _q(c))]
+    best = df.groupBy(key).agg(F.min(F.struct(snapshot_rank(df).alias("r"), F.struct(*parts).alias("row"))).alias("__m"))
+    return best.select(*[F.col("__m.row").getField(c).alias(c) for c in cols])
 
 
 def latest_feed_rows(feed: DataFrame, key: str = "nct_number", order=FEED_ORDER) -> DataFrame:

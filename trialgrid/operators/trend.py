@@ -88,15 +88,19 @@ def keyword_trends(trials: DataFrame, keywords: DataFrame, size_checked_rows: in
          .select(F.lower("conditions").alias("__text"), F.col("study_status").alias("__status"),
                  F.year(d).alias("completion_year")))
     k = keywords.select("keyword_id", F.lower("keyword").alias("__kw"), F.col("study_status").alias("__kstatus"))
-    n_keywords = size_checked_rows if size_checked_rows is not None else keywords.count()
-    status_ok = F.col("__kstatus").isNull() | (F.col("__kstatus") == F.col("__status"))
-    if n_keywords <= BROADCAST_KEYWORDS_LIMIT:
-        matched = t.join(F.broadcast(k), F.col("__text").contains(F.col("__kw")) & status_ok, "inner")
-    else:
-        matched = _trigram_join(t, k).where(status_ok)
+    matched = match_terms(t, k, size_checked_rows if size_checked_rows is not None else keywords.count())
     return matched.groupBy("keyword_id", "completion_year").agg(F.count(F.lit(1)).alias("studies"))
 
 
+def match_terms(t: DataFrame, k: DataFrame, terms: int) -> DataFrame:
+    """Rows of ``t`` (__text, __status) with each of the ``terms`` rows of ``k`` (__kw, __kstatus) that they hold,
+    where the term's status is null or theirs."""
+    status_ok = F.col("__kstatus").isNull() | (F.col("__kstatus") == F.col("__status"))
+    if terms <= BROADCAST_KEYWORDS_LIMIT:
+        return t.join(F.broadcast(k), F.col("__text").contains(F.col("__kw")) & status_ok, "inner")
+    return _trigram_join(t, k).where(status_ok)
+
+
 def _trigram_join(t: DataFrame, k: DataFrame) -> DataFrame:
     """Exact substring join for large keyword tables.
 

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trialgrid.functions.csv_text import EXPORT_COLUMNS, EXPORT_HEADER, encode_record
 from trialgrid.operators import dedup, duration, frequency, prepare, quality, trend
+from trialgrid.operators.joins import materialize
 from trialgrid.operators.quality import bigint_from_text
 from trialgrid.sinks.merge import merge_into
 from trialgrid.plans.common import trials
@@ -27,22 +28,32 @@ REGISTRY_COLUMNS = EXPORT_COLUMNS
 def load_records(spark: SparkSession, folder: str) -> DataFrame:
     """Records one per physical line, as a reader without multi-line support sees the files."""
     lines = ef.read_export_lines(spark, folder)
-    return write_table(ef.single_line_records(lines), "registry_csv_records")
+    return write_table(ef.single_line_records(lines, layouts=ef.file_layouts(lines)), "registry_csv_records")
 
 
 def load_records_multiline(spark: SparkSession, folder: str) -> DataFrame:
     """Whole logical records, keeping line breaks inside quoted fields."""
     lines = ef.read_export_lines(spark, folder)
-    return write_table(ef.parsed_records(ef.multiline_records(lines)), "registry_csv_records_multiline")
+    return write_table(ef.parsed_records(ef.multiline_records(lines), layouts=ef.file_layouts(lines)), "registry_csv_records_multiline")
 
 
 def quarantine_records(spark: SparkSession, folder: str) -> DataFrame:
     """Write clean records and the quarantine of malformed ones; returns the quarantine."""
-    records = ef.multiline_records(ef.read_export_lines(spark, folder)).cache()
-    write_table(ef.clean_records(records), "registry_csv_clean_records")
-    out = write_table(ef.quarantine(records), "registry_csv_quarantine")
-    records.unpersist()
-    return out
+    lines = ef.read_export_lines(spark, folder)
+    records, layouts = materialize(ef.multiline_records(lines)), ef.file_layouts(lines)
+    write_table(ef.clean_records(records, layouts), "registry_csv_clean_records")
+    return write_table(ef.quarantine(records, layouts), "registry_csv_quarantine")
+
+
+def load_mixed_layouts(spark: SparkSession, folder: str, extra_columns=("export_batch",)) -> DataFrame:
+    """Clean records of files whose headers differ in the order and number of their columns, in one table.
+
+    Each value goes to the column that its own file's header names; a column that a file lacks is null.
+    """
+    lines = ef.read_export_lines(spark, folder)
+    columns = (*REGISTRY_COLUMNS, *extra_columns)
+    rows = ef.clean_records(ef.multiline_records(lines), ef.file_layouts(lines), columns)
+    return write_table(rows.select(*[_typed(c) for c in columns]), "registry_mixed_layouts")
 
 
 def audit_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,8 +63,11 @@ def audit_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def typed_registry_rows(clean: DataFrame) -> DataFrame:
     """Clean parsed records with a study id, enrollment as bigint, other values as text."""
-    return clean.where(F.col("nct_number").isNotNull()).select(
-        *[bigint_from_text(F.col(c)).alias(c) if c == "enrollment" else F.col(c) for c in REGISTRY_COLUMNS])
+    return clean.where(F.col("nct_number").isNotNull()).select(*[_typed(c) for c in REGISTRY_COLUMNS])
+
+
+def _typed(column: str) -> Column:
+    return bigint_from_text(F.col(column)).alias(column) if column == "enrollment" else F.col(column)
 
 
 def apply_export_lines(lines: DataFrame, registry_path: str, quarantine_path: str) -> DataFrame:
@@ -61,9 +75,9 @@ def apply_export_lines(lines: DataFrame, registry_path: str, quarantine_path: st
 
     Both merges are keyed and order-insensitive, so applying the same files again changes nothing.
     """
-    records = ef.multiline_records(lines)
-    merge_into(ef.quarantine(records), quarantine_path, _one_per_record)
-    return merge_into(typed_registry_rows(ef.clean_records(records)), registry_path, dedup.latest_snapshot_rows)
+    records, layouts = ef.multiline_records(lines), ef.file_layouts(lines)
+    merge_into(ef.quarantine(records, layouts), quarantine_path, _one_per_record)
+    return merge_into(typed_registry_rows(ef.clean_records(records, layouts)), registry_path, dedup.latest_snapshot_rows)
 
 
 def _one_per_record(q: DataFrame) -> DataFrame:
@@ -84,7 +98,8 @@ def infer_schema(spark: SparkSession, folder: str) -> DataFrame:
     The order of candidates follows Spark's CSV inference: int, bigint, double, boolean, date,
     timestamp, else string; dates follow the registry date rule, timestamps a date with a time part.
     """
-    records = ef.parsed_records(ef.multiline_records(ef.read_export_lines(spark, folder)))
+    lines = ef.read_export_lines(spark, folder)
+    records = ef.parsed_records(ef.multiline_records(lines), layouts=ef.file_layouts(lines))
     checks = {
         "int": lambda c: c.rlike(r"^[+-]?[0-9]+$") & c.try_cast(T.IntegerType()).isNotNull(),
         "bigint": lambda c: c.rlike(r"^[+-]?[0-9]+$") & c.try_cast(T.LongType()).isNotNull(),
@@ -112,13 +127,17 @@ def infer_schema(spark: SparkSession, folder: str) -> DataFrame:
     return counts.select(F.inline(F.array(*rows)))
 
 
-def export_registry_csv(dedup_rows: DataFrame, path: str) -> DataFrame:
-    """Write studies in the export's CSV dialect with its header; returns (nct_number, line)."""
-    out = dedup_rows.select(*REGISTRY_COLUMNS)
-    named = out.select(*[F.col(c).alias(h) for c, h in zip(REGISTRY_COLUMNS, EXPORT_HEADER)])
+def write_csv_files(named: DataFrame, path: str) -> None:
+    """Rows as CSV files in the export's dialect, under a header of their column names."""
     (named.write.mode("errorifexists").option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("emptyValue", '""').option("nullValue", "").csv(path))
+
+
+def export_registry_csv(dedup_rows: DataFrame, path: str) -> DataFrame:
+    """Write studies in the export's CSV dialect with its header; returns (nct_number, line)."""
+    out = dedup_rows.select(*REGISTRY_COLUMNS)
+    write_csv_files(out.select(*[F.col(c).alias(h) for c, h in zip(REGISTRY_COLUMNS, EXPORT_HEADER)]), path)
     return out.select("nct_number", encode_record([F.col(c) for c in REGISTRY_COLUMNS]).alias("line"))
 
 
@@ -136,7 +155,8 @@ def registry_analysis(spark: SparkSession, folder: str) -> DataFrame:
     write it, answer the four questions, write each answer, and stack them as
     (question, label, value, rank).
     """
-    records = ef.single_line_records(ef.read_export_lines(spark, folder)).drop("file_name", "line_no")
+    lines = ef.read_export_lines(spark, folder)
+    records = ef.single_line_records(lines, layouts=ef.file_layouts(lines)).drop("file_name", "line_no")
     records = write_table(records, "analysis_records")
     write_table(quality.row_count(records), "analysis_row_count")
     write_table(quality.null_profile(records, ["conditions", "study_type", "completion_date"]), "analysis_null_profile")

@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialgrid.operators import activity, dedup, design, duration, frequency, quality, sponsors, trend
+from trialgrid.operators import activity, dedup, design, duration, frequency, quality, sponsors, survival, trend
+from trialgrid.functions.dates import months_between_sql
 from trialgrid.plans import sql
 from trialgrid.plans.common import DATE_TEXT_COLUMNS, current_trials, keywords, trials
 from trialgrid.sinks.tables import write_table
@@ -494,3 +495,20 @@ FUNDER_STATUS_MIX_SQL = (
     "FROM (SELECT funder_type, upper(trim(study_status)) AS study_status, count(*)::BIGINT AS studies "
     f"FROM ({sql.current_trials('funder_type')}) GROUP BY 1, 2)"
 )
+
+
+def trial_length_survival(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of trials still running after each number of months, per study type.  Statistics over finished trials
+    alone make trials look shorter than they are, since long ones are more often still open."""
+    return survival.length_survival(trials(spark, base_dir))
+
+
+TRIAL_LENGTH_SURVIVAL_SQL = (
+    "WITH known AS (SELECT study_type, study_status IN ('COMPLETED', 'TERMINATED') AS ended, "
+    f"{sql.START} AS s, CASE WHEN study_status IN ('COMPLETED', 'TERMINATED') THEN {sql.COMPLETION} ELSE {sql.LAST_UPDATE} END AS e "
+    "FROM trials WHERE study_status IN ('COMPLETED', 'TERMINATED', 'RECRUITING', 'ENROLLING_BY_INVITATION', 'ACTIVE_NOT_RECRUITING')), "
+    f"lengths AS (SELECT study_type, floor({months_between_sql('e', 's')})::INT AS month, ended FROM known WHERE e >= s), "
+    "steps AS (SELECT a.study_type, a.month, (SELECT count(*) FROM lengths b WHERE b.study_type IS NOT DISTINCT FROM a.study_type AND b.month >= a.month) AS at_risk, "
+    "count(*) AS ended FROM lengths a WHERE a.ended GROUP BY ALL) "
+    "SELECT *, product(1 - ended / at_risk) OVER (PARTITION BY study_type ORDER BY month) AS still_running FROM steps"
+)

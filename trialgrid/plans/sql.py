@@ -26,22 +26,22 @@ TRIALS_COLUMNS = (
     "completion_date", "last_update_posted",
 )
 
-# One current row per study of the snapshot; remaining ties go to the smallest whole row (nulls first).
+# One current row per study of the snapshot; remaining ties go to the smallest whole row (nulls last).
 SNAPSHOT_DEDUP = (
     "SELECT * EXCLUDE (__rn) FROM (SELECT *, row_number() OVER (PARTITION BY nct_number ORDER BY "
     f"{LAST_UPDATE} DESC NULLS LAST, study_status ASC NULLS LAST, "
-    + ", ".join(f"{c} ASC NULLS FIRST" for c in TRIALS_COLUMNS)
+    + ", ".join(f"{c} ASC NULLS LAST" for c in TRIALS_COLUMNS)
     + ") AS __rn FROM trials) WHERE __rn = 1"
 )
 
 
 def current_trials(*columns: str) -> str:
     """The current row per study as a report on ``columns`` sees it: remaining ties go to the smallest of
-    the values that it reads (nulls first)."""
+    the values that it reads (nulls last)."""
     needed = dict.fromkeys(("nct_number", "study_status", "last_update_posted", *columns))
     return (f"SELECT {', '.join(needed)} FROM (SELECT *, row_number() OVER (PARTITION BY nct_number ORDER BY "
             f"{LAST_UPDATE} DESC NULLS LAST, study_status ASC NULLS LAST, "
-            + ", ".join(f"{c} ASC NULLS FIRST" for c in needed) + ") AS __rn FROM trials) WHERE __rn = 1")
+            + ", ".join(f"{c} ASC NULLS LAST" for c in needed) + ") AS __rn FROM trials) WHERE __rn = 1")
 
 
 # Live studies rebuilt from the change feed.
