@@ -209,8 +209,8 @@ def collocations(documents: DataFrame, top: int = 2000, max_words: int = 3, min_
     cuts = phrases.withColumn("k", F.explode(F.expr("sequence(1, size - 1)")))
     cuts = cuts.select("lang", "phrase", "a", "k", joined_words(F.col("words"), F.lit(1), F.col("k")).alias("head"),
                        joined_words(F.col("words"), F.col("k") + 1, F.col("size") - F.col("k")).alias("tail"))
-    cuts = join_summary(cuts, counts.select("lang", F.col("phrase").alias("head"), F.col("n").alias("l")), ["lang", "head"])
-    cuts = join_summary(cuts, counts.select("lang", F.col("phrase").alias("tail"), F.col("n").alias("r")), ["lang", "tail"])
+    cuts = cuts.join(counts.select("lang", F.col("phrase").alias("head"), F.col("n").alias("l")), ["lang", "head"])
+    cuts = cuts.join(counts.select("lang", F.col("phrase").alias("tail"), F.col("n").alias("r")), ["lang", "tail"])
     wide = lambda c: F.col(c).cast("decimal(16,0)")
     cuts = cuts.withColumn("top", (wide("a") * wide("a") * F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(38,0)")).withColumn(
         "bottom", (wide("l") * wide("r")).cast("decimal(38,0)"))
