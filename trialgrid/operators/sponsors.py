@@ -6,12 +6,13 @@ shuffle, so that sponsor costs one partial row per task rather than a tenth of t
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trialgrid.functions.dates import registry_date_of
 from trialgrid.functions.text import split_items, trim_spaces, UNICODE_OUTER_WHITE_SPACE, UNICODE_WHITE_SPACE_RUN
-from trialgrid.operators.frequency import explode_tokens, top_k
+from trialgrid.operators.frequency import distinct_row_tokens, explode_tokens, top_k
 
 
 def sponsor_counts(dedup: DataFrame, k: int = 20) -> DataFrame:
@@ -71,3 +72,19 @@ def sponsor_name_variants(df: DataFrame) -> DataFrame:
     )
     return grouped.where(F.col("variants") > 1).select("canonical", "variants", "rows",
                                                       F.col("__b.s").alias("most_common"))
+
+
+def top_condition_shifts(studies: DataFrame, years: int = 5) -> DataFrame:
+    """Per sponsor and period of ``years``, its most studied condition where that differs from the period before.
+
+    Periods without a condition have no top condition, and nothing differs from them.
+    """
+    year = F.year(registry_date_of(studies, "start_date"))
+    known = studies.select("sponsor", "conditions", (year - F.pmod(year, F.lit(years))).alias("period_start")).where("sponsor is not null and period_start is not null")
+    tokens = distinct_row_tokens(known, keep=("sponsor", "period_start")).select("sponsor", "period_start", F.explode("tokens").alias("condition"))
+    counts = tokens.groupBy("sponsor", "period_start", "condition").agg(F.count(F.lit(1)).alias("studies"))
+    top = counts.groupBy("sponsor", "period_start").agg(F.min(F.struct((-F.col("studies")).alias("n"), "condition")).alias("top"))
+    before = F.lag(F.struct("period_start", "top")).over(Window.partitionBy("sponsor").orderBy("period_start"))
+    both = top.withColumn("before", before).where((F.col("before.period_start") == F.col("period_start") - years) & (F.col("before.top.condition") != F.col("top.condition")))
+    return both.select("sponsor", "period_start", F.col("before.top.condition").alias("previous_condition"), (-F.col("before.top.n")).alias("previous_studies"),
+                       "top.condition", (-F.col("top.n")).alias("studies"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialgrid.functions.dates import months_between_sql
 from trialgrid.operators import dedup, feed, trend
 from trialgrid.plans import sql
 from trialgrid.plans.common import current_trials, trial_updates
@@ -144,3 +145,18 @@ FEED_UPDATE_BURSTS_SQL = (
     "(count(*) FILTER (WHERE action = 'DELETE'))::BIGINT AS deletes "
     "FROM (SELECT DISTINCT update_id, nct_number, posted_at, action FROM trial_updates) GROUP BY 1, 2 HAVING count(*) >= 2"
 )
+
+
+def completion_date_slippage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each study's stated completion date has moved over its updates, to judge planned dates."""
+    return feed.date_slippage(trial_updates(spark, base_dir))
+
+
+COMPLETION_DATE_SLIPPAGE_SQL = (
+    f"WITH stated AS (SELECT DISTINCT update_id, nct_number, posted_at, revision, {sql.COMPLETION} AS d FROM trial_updates WHERE action <> 'DELETE'), "
+    "steps AS (SELECT *, lag(d) OVER w AS before, first(d) OVER w AS a, row_number() OVER w AS i, count(*) OVER (PARTITION BY nct_number) AS n "
+    "FROM stated WHERE d IS NOT NULL WINDOW w AS (PARTITION BY nct_number ORDER BY posted_at, revision, update_id)), "
+    "studies AS (SELECT nct_number, any_value(a) AS a, max(d) FILTER (WHERE i = n) AS b, count(*) FILTER (WHERE before <> d) AS changes "
+    "FROM steps WHERE n > 1 GROUP BY 1) "
+    f"SELECT nct_number, a AS first_date, b AS last_date, changes, {months_between_sql('b', 'a')} AS slip_months FROM studies"
+)

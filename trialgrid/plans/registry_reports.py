@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialgrid.operators import activity, dedup, design, duration, frequency, quality, sponsors, survival, trend
+from trialgrid.operators import activity, dedup, design, duration, frequency, quality, sampling, sponsors, survival, trend
 from trialgrid.functions.dates import months_between_sql
 from trialgrid.plans import sql
 from trialgrid.plans.common import DATE_TEXT_COLUMNS, current_trials, keywords, trials
@@ -512,3 +512,32 @@ TRIAL_LENGTH_SURVIVAL_SQL = (
     "count(*) AS ended FROM lengths a WHERE a.ended GROUP BY ALL) "
     "SELECT *, product(1 - ended / at_risk) OVER (PARTITION BY study_type ORDER BY month) AS still_running FROM steps"
 )
+
+
+def review_sample(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten studies per study type and start year to check by hand: those with the smallest seeded digests, so that the
+    same registry gives the same sample."""
+    return sampling.lowest_lots(dedup.latest_snapshot_rows(trials(spark, base_dir)))
+
+
+REVIEW_SAMPLE_SQL = (
+    f"SELECT study_type, year({sql.START})::INT AS start_year, nct_number, study_title, count(*) OVER g AS group_studies "
+    f"FROM ({sql.SNAPSHOT_DEDUP}) WINDOW g AS (PARTITION BY study_type, year({sql.START})) "
+    f"QUALIFY row_number() OVER (PARTITION BY study_type, year({sql.START}) ORDER BY sha256('1:' || nct_number)) <= 10"
+)
+
+
+def sponsor_condition_shift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sponsors whose most studied condition changed from one five-year period of start dates to the next."""
+    return sponsors.top_condition_shifts(current_trials(spark, base_dir, "sponsor", "start_date", "conditions"))
+
+
+SPONSOR_CONDITION_SHIFT_SQL = (
+    f"WITH studies AS ({sql.current_trials('sponsor', 'start_date', 'conditions')}), "
+    f"tokens AS (SELECT DISTINCT nct_number, sponsor, year({sql.START}) // 5 * 5 AS p, trim(lower(c), ' ') AS c FROM "
+    "(SELECT *, unnest(string_split(conditions, '|')) AS c FROM studies) WHERE c <> '' AND sponsor IS NOT NULL), "
+    "top AS (SELECT sponsor, p, c, count(*) AS n FROM tokens WHERE p IS NOT NULL GROUP BY sponsor, p, c "
+    "QUALIFY row_number() OVER (PARTITION BY sponsor, p ORDER BY count(*) DESC, c) = 1) "
+    "SELECT a.sponsor, b.p::INT AS period_start, a.c AS previous_condition, a.n AS previous_studies, b.c AS condition, b.n AS studies "
+    "FROM top a JOIN top b ON a.sponsor = b.sponsor AND b.p = a.p + 5 AND a.c <> b.c"
+)
