@@ -31,6 +31,8 @@ NOT_DIGIT = re.compile(r"[^0-9]+")
 IDENTIFIER = re.compile(r"(?<![A-Za-z0-9])(?=[A-Za-z._@-]{0,64}[0-9])[A-Za-z0-9][A-Za-z0-9._@-]{5,127}(?![A-Za-z0-9])")
 LEXEME = re.compile(r"\w+|[^\w\s]")
 CONTEXT_CHARS = 48
+# Texts whose findings a task holds at a time.
+SLICE_ROWS = 500
 MENTIONS = "array<struct<kind:int,start:int,end:int,instance:string,patterns:array<string>>>"
 
 
@@ -72,10 +74,15 @@ def contexts(text: str, start: int) -> list[str]:
     return [" ".join(seen[-n:]) for n in (2, 3) if len(seen) >= n and not any(c.isdigit() for w in seen[-n:] for c in w)]
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(at, SLICE_ROWS) for at in range(0, batch.num_rows, SLICE_ROWS))
+
+
 def find_mentions(batches: Iterator[pa.RecordBatch], keep_text: bool) -> Iterator[pa.RecordBatch]:
     """Per text: base entities, and every pattern-and-instance pair with the instance's place."""
     mention = pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32()), ("instance", pa.string()), ("patterns", pa.list_(pa.string()))])
-    for batch in batches:
+    for batch in slices(batches):
         out = []
         for text in batch.column("text"):
             text = text.as_py() or ""
@@ -148,7 +155,7 @@ def redact(documents: DataFrame) -> DataFrame:
     Spans of different kinds that overlap are replaced together, under the kind of the first.
     """
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts = []
             for text, spans in zip(batch.column("text"), batch.column("spans"), strict=True):
                 text, spans, out, at = text.as_py(), spans.as_py(), [], 0
