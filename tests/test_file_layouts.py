@@ -7,7 +7,7 @@ from trialgrid.sources import export_files as ef
 FILES = {
     "a.csv": 'Study Title,NCT Number,Enrollment\n"one, ""1""",A,5\n" two\nlines ",B,\nshort,C\n',
     "b.csv": "NCT Number,Export Batch\r\nD,X\r\nE,Y,extra\r\n",
-    "c.csv": "﻿ nct number ,STUDY TITLE\nF,six",
+    "c.csv": "\ufeff nct number ,STUDY TITLE\nF,six",
 }
 
 
