@@ -6,9 +6,9 @@ import duckdb
 import pytest
 
 from tests.conftest import rows_equal
-from trialgrid.plans import building_blocks, feed_jobs, registry_questions, registry_reports, release_jobs
+from trialgrid.plans import building_blocks, feed_jobs, registry_questions, registry_reports, release_jobs, research_jobs
 
-MODULES = (registry_questions, registry_reports, feed_jobs, building_blocks, release_jobs)
+MODULES = (registry_questions, registry_reports, feed_jobs, building_blocks, release_jobs, research_jobs)
 TABLES = ("trials", "trial_updates", "export_lines", "keywords")
 
 

@@ -32,13 +32,17 @@ def snapshot_rank(df: DataFrame) -> Column:
     )
 
 
+def snapshot_order(df: DataFrame, cols: list[str]) -> Column:
+    """Ascending key whose minimum is a study's current row, with ``cols`` of that row in its field ``row``."""
+    parts = [x for i, c in enumerate(cols) for x in (_q(c).isNull().alias(f"__n{i}"), _q(c))]
+    return F.struct(snapshot_rank(df).alias("r"), F.struct(*parts).alias("row"))
+
+
 def latest_snapshot_rows(df: DataFrame, key: str = "nct_number") -> DataFrame:
     """One row per study: the row with the latest update date; equal dates go to the smallest status, then to
     the smallest row, column by column with nulls last."""
-    cols = df.columns
-    parts = [x for i, c in enumerate(cols) for x in (_q(c).isNull().alias(f"__n{i}"), _q(c))]
-    best = df.groupBy(key).agg(F.min(F.struct(snapshot_rank(df).alias("r"), F.struct(*parts).alias("row"))).alias("__m"))
-    return best.select(*[F.col("__m.row").getField(c).alias(c) for c in cols])
+    best = df.groupBy(key).agg(F.min(snapshot_order(df, df.columns)).alias("__m"))
+    return best.select(*[F.col("__m.row").getField(c).alias(c) for c in df.columns])
 
 
 def latest_feed_rows(feed: DataFrame, key: str = "nct_number", order=FEED_ORDER) -> DataFrame:

@@ -117,3 +117,25 @@ def _trigram_join(t: DataFrame, k: DataFrame) -> DataFrame:
     long_m = grams.join(long_kw, "__g").where(F.col("__text").contains(F.col("__kw"))).drop("__g", "__row")
     short_m = t.join(F.broadcast(short_kw), F.col("__text").contains(F.col("__kw"))).drop("__row")
     return long_m.unionByName(short_m)
+
+
+def forecast(series: DataFrame, yearly: DataFrame, key: str, year: str, n: str, last: int, ahead: int = 3,
+             level_years: int = 3, trend_years: int = 10, damping: float = 1 / 3) -> DataFrame:
+    """Counts expected in the ``ahead`` years after ``last`` for every row of ``series`` (key), from ``yearly`` up to ``last``.
+
+    The mean of the last ``level_years`` is carried on along the straight line through the last ``trend_years``.  Its
+    slope counts as far as it exceeds what chance alone gives counts of that size, and is damped, since
+    trends rarely hold.  Years without a row count as 0; later years are never read.
+    """
+    back = F.lit(last) - F.col(year)
+    recent = yearly.where((back >= 0) & (back < trend_years))
+    middle, spread = (trend_years - 1) / 2, trend_years * (trend_years ** 2 - 1) / 12
+    sums = recent.groupBy(key).agg(
+        (F.sum(F.when(back < level_years, F.col(n)).otherwise(0)) / level_years).alias("level"),
+        (F.sum((F.lit(middle) - back) * F.col(n)) / spread).alias("slope"),
+        (F.sum(n) / trend_years / spread).alias("chance"))
+    slope = F.when(F.col("slope") * F.col("slope") > F.col("chance"), F.col("slope") - F.col("chance") / F.col("slope")).otherwise(0.0)
+    steps = F.col("step") + (level_years - 1) / 2
+    return series.join(sums, key, "left").withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(ahead)))).select(
+        key, (F.lit(last) + F.col("step")).cast("int").alias(year),
+        F.coalesce(F.greatest(F.lit(0.0), F.col("level") + damping * slope * steps), F.lit(0.0)).alias("expected"))

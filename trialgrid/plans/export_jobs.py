@@ -61,9 +61,9 @@ def audit_files(spark: SparkSession, folder: str) -> DataFrame:
     return ef.file_audit(ef.read_export_lines(spark, folder))
 
 
-def typed_registry_rows(clean: DataFrame) -> DataFrame:
-    """Clean parsed records with a study id, enrollment as bigint, other values as text."""
-    return clean.where(F.col("nct_number").isNotNull()).select(*[_typed(c) for c in REGISTRY_COLUMNS])
+def typed_registry_rows(clean: DataFrame, *keep: str) -> DataFrame:
+    """Clean parsed records with a study id, enrollment as bigint, other values as text; ``keep`` columns lead."""
+    return clean.where(F.col("nct_number").isNotNull()).select(*keep, *[_typed(c) for c in REGISTRY_COLUMNS])
 
 
 def _typed(column: str) -> Column:

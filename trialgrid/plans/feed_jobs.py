@@ -160,3 +160,17 @@ COMPLETION_DATE_SLIPPAGE_SQL = (
     "FROM steps WHERE n > 1 GROUP BY 1) "
     f"SELECT nct_number, a AS first_date, b AS last_date, changes, {months_between_sql('b', 'a')} AS slip_months FROM studies"
 )
+
+
+def late_registrations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Studies per sponsor that entered the registry only after they had begun, by their first update."""
+    updates = trial_updates(spark, base_dir).select(*dedup.FEED_ORDER, "nct_number", "sponsor", "start_date")
+    return feed.late_registrations(dedup.first_feed_rows(updates))
+
+
+LATE_REGISTRATIONS_SQL = (
+    f"WITH f AS (SELECT sponsor, CAST(posted_at AS DATE) - {sql.START} AS days FROM trial_updates "
+    "QUALIFY row_number() OVER (PARTITION BY nct_number ORDER BY posted_at, revision, update_id) = 1) "
+    "SELECT sponsor, count(*), count(*) FILTER (days > 0), count(*) FILTER (days > 0) / count(*), median(days) FILTER (days > 0) "
+    "FROM f WHERE sponsor IS NOT NULL AND days IS NOT NULL GROUP BY sponsor"
+)

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialgrid.functions.dates import registry_date_of
+from trialgrid.functions.text import contains_ignore_case
 from trialgrid.operators import linked_tables, releases, text_search
 from trialgrid.operators.dedup import latest_snapshot_rows
 from trialgrid.plans import sql
 from trialgrid.plans.common import keywords, trials
 from trialgrid.plans.export_jobs import typed_registry_rows
-from trialgrid.sinks.tables import table_dir, write_table
+from trialgrid.sinks.tables import source_tag, table_dir, write_table
 from trialgrid.sources import export_files as ef
 
 
@@ -28,6 +30,19 @@ def registry_release_diff(spark: SparkSession, base_dir: str, folder: str) -> Da
     return write_table(diff, "registry_release_diff")
 
 
+def registry_release_archive(spark: SparkSession, folder: str, archive_path: str | None = None) -> DataFrame:
+    """Archive the registry as it stands after each export file in ``folder``, and count the diabetes studies of each
+    release, so that an analysis can be repeated on any past one (``releases.registry_at``)."""
+    lines = ef.read_export_lines(spark, folder)
+    layouts = ef.file_layouts(lines)
+    records = typed_registry_rows(ef.clean_records(ef.multiline_records(lines), layouts), "file_name")
+    archive = releases.archive_releases(records, layouts.table.select("file_name"),
+                                        archive_path or table_dir(spark, f"registry_releases/{source_tag(folder)}"))
+    matches = (contains_ignore_case(F.col("conditions"), "diabetes") & (F.col("study_status") == "COMPLETED")
+               & registry_date_of(archive, "completion_date").isNotNull())
+    return releases.release_counts(archive, matches).withColumnRenamed("matching", "diabetes_studies")
+
+
 def study_text_search(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten studies that answer each saved search best, from an index of their titles and conditions."""
     studies = latest_snapshot_rows(trials(spark, base_dir))
