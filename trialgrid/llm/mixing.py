@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialgrid.llm.text import numbered, word_count
@@ -23,14 +23,13 @@ from trialgrid.operators.joins import join_summary, materialize
 RANGES = 4096
 
 
-def water_fill(sources: DataFrame, budget_share: float, max_epochs: float) -> DataFrame:
+def water_fill(sources: DataFrame, total: int, budget_share: float, max_epochs: float) -> DataFrame:
     """``sources`` (source_no, source_size, weight) with ``target``: shares of the budget by weight.
 
-    The budget is ``budget_share`` times all sizes.  A target above ``max_epochs`` times its source stops
+    The budget is ``budget_share`` times ``total``, the words of all documents.  A target above ``max_epochs`` times its source stops
     there and its excess is shared again by weight, until none is above.
     """
     cap = F.col("source_size") * max_epochs
-    total = sources.agg(F.sum("source_size")).first()[0] or 0
     budget, level, full = total * min(budget_share, max_epochs), 0.0, -1
     while True:
         held = cap <= F.col("weight") * level
@@ -137,23 +136,28 @@ def take_documents(docs: DataFrame, drawn: DataFrame, seed: int) -> DataFrame:
 
 
 def mix_by_source(documents: DataFrame, weights: Iterator[float] = (3, 1, 2), budget_share: float = 1.5,
-                  max_epochs: int = 2, seed: int = 17) -> DataFrame:
+                  max_epochs: int = 2, seed: int = 17, sources: Column | None = None) -> DataFrame:
     """How many words of each document a mix of ``budget_share`` times the corpus takes.
 
-    Sources in code-point order, null last, weigh ``weights`` in turn; none is read more than
-    ``max_epochs`` times.  Documents without words take part with size 0.
+    ``sources`` lists the names of a document's sources; without it the column ``source`` names the only one.  No name,
+    or a null one, is a source of its own.  Sources in code-point order, null last, weigh ``weights`` in turn; none is
+    given more than ``max_epochs`` times its size.  ``source_size`` and ``target`` are those of a document's first
+    source.  Documents without words take part with size 0; repeated rows are documents of their own.
     """
-    sizes = materialize(documents.select("doc_id", "source", word_count().alias("size")))
+    listed = F.array("source") if sources is None else F.when(F.size(sources) > 0, sources).otherwise(F.array(F.lit(None).cast("string")))
+    # Marked names sort by code point with the null source behind them.
+    names = F.array_sort(F.array_distinct(F.transform(listed, lambda s: F.coalesce(F.concat(F.lit("="), s), F.lit("~")))))
+    sizes = materialize(documents.select("doc_id", names.alias("names"), word_count().alias("size")))
+    groups = materialize(sizes.groupBy("names").agg(F.sum("size").alias("words")))
+    each = groups.select("names", "words", F.explode("names").alias("source"))
+    table = numbered(each.groupBy("source").agg(F.sum("words").alias("source_size")), F.col("source"), name="source_no")
     weights = F.array(*[F.lit(float(w)) for w in weights])
-    sources = numbered(sizes.groupBy("source").agg(F.sum("size").alias("source_size")),
-                       F.col("source").isNull(), F.col("source"), name="source_no")
     weight = F.element_at(weights, (F.col("source_no") % F.size(weights) + 1).cast("int"))
-    sources = materialize(water_fill(materialize(sources.withColumn("weight", weight)), budget_share, max_epochs))
-    named = sources.withColumnRenamed("source", "_source")
-    docs = join_summary(sizes.withColumn("_null", F.col("source").isNull()).fillna("", ["source"]),
-                        named.select(F.col("_source").isNull().alias("_null"), F.coalesce("_source", F.lit("")).alias("source"),
-                                     "source_no", "source_size", "target"), ["_null", "source"])
-    docs = docs.withColumn("members", F.array("source_no"))
-    patterns = docs.groupBy("members").agg(F.sum("size").alias("words"))
-    drawn = materialize(route(patterns, sources.select("source_no", "target"), max_epochs))
+    total = groups.agg(F.sum("words")).first()[0] or 0
+    table = materialize(water_fill(materialize(table.withColumn("weight", weight)), total, budget_share, max_epochs))
+    members = F.array_sort(F.collect_list(F.struct("source_no", "source_size", "target")))
+    patterns = materialize(each.join(table, "source").groupBy("names", "words").agg(members.alias("m")).select(
+        "names", "words", F.col("m.source_no").alias("members"), F.col("m")[0]["source_size"].alias("source_size"), F.col("m")[0]["target"].alias("target")))
+    drawn = materialize(route(patterns.select("members", "words"), table.select("source_no", "target"), max_epochs))
+    docs = join_summary(sizes, patterns.drop("words"), ["names"])
     return take_documents(docs, drawn, seed).select("doc_id", "size", "source_size", "target", "taken")

@@ -7,6 +7,8 @@ similar size that are packed independently.
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,17 +28,38 @@ def sequence_cost(length: int, fixed: float = 64.0, quadratic: float = 1 / 16384
     return fixed + length + quadratic * length * length
 
 
+def fill(room: int, first: int, waiting: dict[int, int], present: int) -> int:
+    """Words that a new bin of ``room`` would hold: ``first`` and then always the longest waiting piece that fits.
+
+    ``present`` has bit n set while pieces of length n wait.
+    """
+    left, taken = room - first, {first: 1}
+    while left and (fitting := present & ((2 << left) - 1)):
+        n = fitting.bit_length() - 1
+        free = waiting[n] - taken.get(n, 0)
+        if free > 0:
+            number = min(free, left // n)
+            taken[n] = taken.get(n, 0) + number
+            left -= n * number
+        present &= ~(1 << n)
+    return room - left
+
+
 def best_fit(lengths: list[int], capacities: tuple[int, ...]) -> tuple[list[int], list[int]]:
     """(bin of each piece, capacity of each bin); ``lengths`` must be in falling order.
 
-    Each piece goes to the open bin it leaves the least room in.  If none has room, a bin is opened of the
-    size that costs least per word it is expected to hold, given the words still to come.  In the end each
-    bin shrinks to the smallest capacity that holds its contents.
+    Each piece goes to the open bin it leaves the least room in.  If none has room, a bin is opened of the size that
+    costs least per word it can hold of the pieces still waiting.  In the end each bin shrinks to the smallest
+    capacity that holds its contents.
     """
     capacities = tuple(sorted(capacities))
+    shrunk = lambda used: next(c for c in capacities if c >= used)
     open_bins: dict[int, list[int]] = {}  # room -> bins
     rooms = 0  # bit r is set while some bin has room r
-    bins, room_of, opened, left = [], [], [], sum(lengths)
+    waiting, present = Counter(lengths), 0
+    for n in waiting:
+        present |= 1 << n
+    bins, room_of, opened = [], [], []
     for n in lengths:
         fitting = rooms >> n
         if fitting:
@@ -45,18 +68,21 @@ def best_fit(lengths: list[int], capacities: tuple[int, ...]) -> tuple[list[int]
             if not open_bins[room]:
                 rooms &= ~(1 << room)
         else:
-            size = min((c for c in capacities if c >= n), key=lambda c: (sequence_cost(c) / min(c, max(left, 1)), c))
+            held = {c: fill(c, n, waiting, present) for c in capacities if c >= n}
+            size = min(held, key=lambda c: (sequence_cost(shrunk(held[c])) / held[c], c))
             b, room = len(opened), size
             opened.append(size)
             room_of.append(size)
+        waiting[n] -= 1
+        if not waiting[n]:
+            present &= ~(1 << n)
         room -= n
-        left -= n
         room_of[b] = room
         bins.append(b)
         if room:
             open_bins.setdefault(room, []).append(b)
             rooms |= 1 << room
-    return bins, [next(c for c in capacities if c >= size - room) for size, room in zip(opened, room_of, strict=True)]
+    return bins, [shrunk(size - room) for size, room in zip(opened, room_of, strict=True)]
 
 
 def pack_documents(documents: DataFrame, capacities: tuple[int, ...] = LENGTHS, share_rows: int = SHARE_ROWS) -> DataFrame:

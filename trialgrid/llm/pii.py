@@ -27,8 +27,11 @@ IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9]){12,}")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 NOT_DIGIT = re.compile(r"[^0-9]+")
-# An identifier-like string: letters, digits and joiners, at least six long, with at least three digits.
-IDENTIFIER = re.compile(r"(?<![A-Za-z0-9])(?=[A-Za-z._@-]{0,64}[0-9])[A-Za-z0-9][A-Za-z0-9._@-]{5,127}(?![A-Za-z0-9])")
+# An identifier-like string, at least six long: groups of digits with spaces or brackets between them, or letters,
+# digits and joiners with at least three digits or an underscore.
+IDENTIFIER = re.compile(
+    r"(?<![A-Za-z0-9])(?:\(?[0-9]{2,12}\)?(?:[ -]\(?[0-9]{2,12}\)?){1,8}"
+    r"|(?=[A-Za-z.@-]{0,64}[0-9_])[A-Za-z0-9][A-Za-z0-9._@-]{5,127})(?![A-Za-z0-9])")
 LEXEME = re.compile(r"\w+|[^\w\s]")
 CONTEXT_CHARS = 48
 # Texts whose findings a task holds at a time.
@@ -90,7 +93,7 @@ def find_mentions(batches: Iterator[pa.RecordBatch], keep_text: bool) -> Iterato
             rows = [dict(kind=k, start=s, end=e, instance=text[s:e].lower(), patterns=contexts(text, s)) for k, s, e in found]
             taken = sorted((s, e) for _, s, e in found)
             for m in IDENTIFIER.finditer(text):
-                if sum(c.isdigit() for c in m[0]) >= 3 and not any(s < m.end() and m.start() < e for s, e in taken):
+                if len(m[0]) > 5 and ("_" in m[0] or sum(c.isdigit() for c in m[0]) >= 3) and not any(s < m.end() and m.start() < e for s, e in taken):
                     if ctx := contexts(text, m.start()):
                         rows.append(dict(kind=-1, start=m.start(), end=m.end(), instance=m[0].lower(), patterns=ctx))
             out.append(rows)
@@ -99,27 +102,29 @@ def find_mentions(batches: Iterator[pa.RecordBatch], keep_text: bool) -> Iterato
 
 
 def trusted_patterns(mentions: DataFrame, turns: int = 3, min_seeds: int = 3, trust: float = 0.8) -> DataFrame:
-    """Patterns worth believing: ``pattern``, ``kind`` of most of its seeds, ``score``.
+    """Patterns worth believing: ``pattern``, ``kind`` that most of its instances have, ``score``.
 
-    Edges are distinct (pattern, instance) pairs.  A pattern's score is the mean score of its instances,
-    counting one unknown instance more than it has; an unknown instance's score is the chance that at
-    least one of its patterns is right.  Only patterns with ``min_seeds`` different seeds count.
+    Edges are distinct (pattern, instance) pairs.  Base entities are believed from the start.  In each turn a
+    pattern's score is the mean belief in its instances, counting one unknown instance more than it has, if it has
+    ``min_seeds`` that are more likely right than not; and an unknown instance's belief is the chance that at least one
+    of its patterns is right.  So what one turn discovers teaches patterns in the next.
     """
     edges = mentions.select(F.explode("patterns").alias("pattern"), "instance", "kind").groupBy("pattern", "instance").agg(F.max("kind").alias("kind"))
     edges = materialize(edges)
-    taught = edges.where("kind >= 0").groupBy("pattern", "kind").agg(F.count(F.lit(1)).alias("n"))
-    taught = taught.groupBy("pattern").agg(F.sum("n").alias("seeds"), F.max_by("kind", F.struct("n", -F.col("kind"))).alias("pattern_kind"))
-    # Only instances met by a pattern that seeds have taught can change a score.
-    graph = materialize(edges.join(taught.where(F.col("seeds") >= min_seeds), "pattern"))
-    known = graph.withColumn("belief", (F.col("kind") >= 0).cast("double"))
+    # Patterns with fewer instances can never count.
+    sizes = edges.groupBy("pattern").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_seeds)
+    graph = materialize(edges.join(sizes, "pattern"))
+    known = graph.where("kind >= 0").withColumn("belief", F.lit(1.0))
     for turn in range(turns):
-        scores = known.groupBy("pattern").agg(F.first("pattern_kind").alias("kind"), (F.sum("belief") / (F.count(F.lit(1)) + 1)).alias("score"))
-        if turn == turns - 1:
-            break
-        scores = materialize(scores)
-        weighed = graph.join(scores.select("pattern", "score"), "pattern")
-        belief = weighed.groupBy("instance").agg((1 - F.product(1 - F.col("score"))).alias("found"))
-        known = graph.join(materialize(belief), "instance").withColumn("belief", F.when(F.col("kind") >= 0, 1.0).otherwise(F.col("found")))
+        by_kind = known.groupBy("pattern", "n", "kind").agg(F.sum("belief").alias("belief"), F.count_if(F.col("belief") > 0.5).alias("seeds"))
+        scores = by_kind.groupBy("pattern", "n").agg(
+            F.max_by("kind", F.struct("belief", -F.col("kind"))).alias("kind"), F.sum("belief").alias("belief"), F.sum("seeds").alias("seeds"))
+        scores = materialize(scores.where(F.col("seeds") >= min_seeds).select("pattern", "kind", (F.col("belief") / (F.col("n") + 1)).alias("score")))
+        if turn < turns - 1:
+            found = graph.where("kind < 0").drop("kind").join(scores, "pattern").groupBy("instance").agg(
+                (1 - F.product(1 - F.col("score"))).alias("belief"), F.max_by("kind", F.struct("score", -F.col("kind"))).alias("kind"))
+            known = graph.where("kind >= 0").withColumn("belief", F.lit(1.0)).unionByName(
+                graph.where("kind < 0").drop("kind").join(materialize(found), "instance"))
     return scores.where(F.col("score") >= trust)
 
 

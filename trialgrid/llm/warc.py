@@ -2,7 +2,8 @@
 
 Reading: each task takes some archive files and walks their records.  Headers are parsed first; a record
 whose type or headers fail the query's filters is passed over by its length, and payload bytes are read
-only if the schema asks for ``payload``.  Archives are uncompressed so that passing over costs a seek.
+only if the schema asks for ``payload``.  In archives as written here passing over costs a seek; in compressed ones
+(``.gz``) the content is unpacked but not kept.
 """
 
 from __future__ import annotations
@@ -32,6 +33,28 @@ HEADERS = {
 SCHEMA = ", ".join(f"{c} string" for c in HEADERS) + ", payload binary"
 RECORD_END = "\r\n\r\n"
 BATCH_BYTES = 8_000_000
+# The format's name for revisits of an equal payload.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
+
+class Unpacked:
+    """A compressed archive read from front to back, by places that never fall."""
+
+    def __init__(self, store, path: str):
+        self.stream, self.begin, self.held = store.open_input_stream(path, compression="gzip"), 0, b""
+
+    def read_at(self, length: int, at: int) -> bytes:
+        while at > self.begin + len(self.held):
+            self.begin += len(self.held)
+            self.held = self.stream.read(min(BATCH_BYTES, at - self.begin))
+            if not self.held:
+                return b""
+        self.held, self.begin = self.held[at - self.begin:], at
+        parts = [self.held]
+        while (missing := length - sum(map(len, parts))) > 0 and (more := self.stream.read(missing)):
+            parts.append(more)
+        self.held = b"".join(parts)
+        return self.held[:length]
 
 
 class Files(InputPartition):
@@ -68,34 +91,35 @@ class WarcReader(DataSourceReader):
         schema = pa.schema([(n, pa.binary() if n == "payload" else pa.string()) for n in self.names])
         rows, held = [], 0
         for path in partition.paths:
-            with store.open_input_file(path) as raw:
-                for row, size in self.records(raw):
-                    rows.append(row)
-                    held += size + 500
-                    if held > BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, schema)
-                        rows, held = [], 0
+            for row, size in self.records(Unpacked(store, path) if path.endswith(".gz") else store.open_input_file(path)):
+                rows.append(row)
+                held += size + 500
+                if held > BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    rows, held = [], 0
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     def records(self, raw) -> Iterator[tuple[dict, int]]:
         """The wanted records of an open archive with the bytes each one holds."""
-        at, size, head = 0, raw.size(), 2048
-        buffer, begin = b"", 0  # buffer holds the file from ``begin`` on
-        while at < size:
-            more = head
-            while (end := buffer.find(b"\r\n\r\n", at - begin) if begin <= at else -1) < 0:
-                buffer, begin = raw.read_at(min(size - at, more), at), at
-                if b"\r\n\r\n" not in buffer and at + more >= size:
+        at, buffer, begin = 0, b"", 0  # buffer holds the archive from ``begin`` on
+        while True:
+            more = 2048
+            while (end := buffer.find(RECORD_END.encode(), at - begin) if begin <= at else -1) < 0:
+                buffer, begin = raw.read_at(more, at), at
+                if not buffer.strip():
+                    return
+                if len(buffer) < more and RECORD_END.encode() not in buffer:
                     raise ValueError(f"record header at byte {at} has no end")
                 more *= 4
-            lines = buffer[at - begin:end].decode().split("\r\n")
+            lines = buffer[at - begin:end].decode(errors="replace").split("\r\n")
             if not lines[0].startswith("WARC/"):
                 raise ValueError(f"no WARC record at byte {at}")
-            fields = dict(line.split(": ", 1) for line in lines[1:])
-            start, length = begin + end + 4, int(fields["Content-Length"])
+            # Header names count in any case, with or without space after the colon.
+            fields = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines[1:])}
+            start, length = begin + end + len(RECORD_END), int(fields["content-length"])
             at = start + length + len(RECORD_END)
-            row = {c: fields.get(h) for c, h in HEADERS.items()}
+            row = {c: fields.get(h.lower()) for c, h in HEADERS.items()}
             if any(row[c] not in values for c, values in self.wanted.items()):
                 continue
             if "payload" in self.names:
@@ -153,12 +177,14 @@ def write_warc(pages: DataFrame, path: str, min_repeat_bytes: int = 0) -> None:
     rows = join_summary(rows, keys, ["page_id", "digest"], "left", max_rows=500_000)
     name = F.concat(F.lit("<urn:page:"), F.col("page_id").cast("string"), F.lit(">"))
     revisit = F.col("first_id").isNotNull()
+    written = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     header = F.concat_ws(
-        "\r\n", F.lit("WARC/1.1"),
+        "\r\n", F.lit("WARC/1.1"), F.concat(F.lit("WARC-Date: "), written),
         F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
         F.concat(F.lit("WARC-Record-ID: "), name),
         F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", "[\r\n]", "")),
         F.concat(F.lit("WARC-Refers-To: <urn:page:"), F.col("first_id").cast("string"), F.lit(">")),
+        F.when(revisit, f"WARC-Profile: {SAME_PAYLOAD}"),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("digest")),
         F.concat(F.lit("X-Payload-Length: "), F.col("size").cast("string")),
         F.concat(F.lit("Content-Length: "), F.when(revisit, F.lit(0)).otherwise(F.col("size")).cast("string")))
