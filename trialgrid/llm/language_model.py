@@ -24,7 +24,7 @@ from trialgrid.llm.arrays import squeeze, squeeze_rising, unsqueeze, unsqueeze_r
 from trialgrid.llm.blocks import rows_of
 from trialgrid.operators.joins import materialize
 
-BATCH_TOKENS = 1_400_000
+BATCH_TOKENS = 1_200_000
 PART_ENTRIES = 1_500_000
 # Word replies up to this many bytes are sent to every task; larger ones, and the always larger
 # replies on longer runs, meet their batches in a shuffle.
@@ -172,8 +172,10 @@ class Batch:
         full = self.counts + (kept == self.counts)
         backoff = np.where(self.counts > 0, (1 - kept / np.maximum(full, 1)) / (1 - summed(-1, np.float64)), 1.0)
         direct = factor[np.minimum(counts, RELIABLE + 1)] * counts / np.maximum(full, 1)[runs.first]
-        at = runs.tokens
-        self.chance[at] = np.where(counts > 0, direct, 0)[runs.place] + np.where(counts > 0, 0, backoff[runs.first])[runs.place] * self.chance[at]
+        del parts, asked
+        at, met = runs.tokens, counts > 0
+        self.chance[at] *= np.where(met, 0, backoff[runs.first])[runs.place]
+        self.chance[at] += np.where(met, direct, 0)[runs.place]
         self.names = tokens.mix(self.names[runs.first] + tokens.mix(self.words[runs.second]))
         self.counts, self.place = counts, np.full(len(self.codes), -1, np.int32)
         self.place[at] = runs.place
@@ -229,7 +231,7 @@ class Model:
     def read(self, row: dict) -> Batch:
         batch = Batch(row, self.unigrams)
         for length, factor in self.factors.items():
-            batch.take(self.runs(batch, length), row[f"replies_{length}"], factor)
+            batch.take(self.runs(batch, length), row.pop(f"replies_{length}"), factor)
         return batch
 
     def runs(self, batch: Batch, length: int) -> Runs:
