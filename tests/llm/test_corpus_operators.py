@@ -37,7 +37,8 @@ def documents(spark, texts):
     return spark.createDataFrame(rows, "doc_id long, text string, source string, kept string")
 
 
-def test_near_duplicates_equal_all_pairs(documents, texts):
+@pytest.mark.parametrize("percent", [75, 50])
+def test_near_duplicates_equal_all_pairs(documents, texts, percent):
     sets = {}
     for i, t in texts:
         words = WORD.findall(re.sub("[A-Z]+", lambda m: m[0].lower(), t or ""))
@@ -45,13 +46,28 @@ def test_near_duplicates_equal_all_pairs(documents, texts):
     group = {i: i for i in sets}
     for a in sets:
         for b in sets:
-            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = {i: low if g == high else g for i, g in group.items()}
-    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates.near_duplicate_groups(documents).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates.near_duplicate_groups(documents, percent / 100).collect()}
     assert got == {i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("values", [2, 60])
+def test_merged_lists_find_all_that_agree_often_enough(values):
+    signs = np.random.default_rng(4).integers(0, values, (500, near_duplicates.COORDINATES), np.uint32)
+    lists, later = near_duplicates.Postings(signs), np.arange(1, 500)
+    for matches in (2, 4, 24):
+        assert lists.partners(0, later, matches).tolist() == [b for b in later if (signs[0] == signs[b]).sum() >= matches]
+
+
+def test_agreements_asked_follow_the_similarity():
+    assert [near_duplicates.least_matches(s) for s in (1.0, 0.75)] == [48, 22]
+    assert near_duplicates.least_matches(0.5) < 12
+    with pytest.raises(ValueError, match="too low"):
+        near_duplicates.least_matches(0.1)
+
+
 @pytest.mark.parametrize("group_rows", [1, 20_000])
 def test_repeated_passages_equal_a_scan_of_every_stretch(documents, texts, group_rows):
     data = {i: (t or "").encode() for i, t in texts}

@@ -2,15 +2,17 @@
 
 Every document has a MinHash signature: per coordinate, the smallest scrambled hash of its shingles.  Two
 documents agree in a coordinate with a chance equal to the Jaccard similarity of their sets, so similar
-ones agree in at least ``MATCHES`` of ``COORDINATES``.  Documents are posted under their coordinate-value
+ones agree in at least ``least_matches`` of ``COORDINATES``.  Documents are posted under their coordinate-value
 pairs; by the prefix rule, two of them with that many agreements meet under one of the rarest
-``COORDINATES - MATCHES + 1`` pairs of each, so common passages bring nobody together.  Documents that meet
-form candidate groups, inside which agreements are counted, pairs already linked are skipped, and pairs
-with enough agreements are confirmed on their full sets.
+``COORDINATES - matches + 1`` pairs of each, so common passages bring nobody together.  Documents that meet
+form candidate groups.  Inside a group the short posting lists of a document are merged to find its partners,
+the long ones are only looked up for those, pairs already linked are skipped, and pairs with enough
+agreements are confirmed on their full sets.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,9 +27,9 @@ from trialgrid.operators.joins import join_summary, materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
-# At similarity 0.75, fewer than 22 of 48 agreements have a chance of about one in 100,000.
 COORDINATES = 48
-MATCHES = 22
+# Accepted chance that a pair at exactly the asked similarity agrees too rarely to be compared.
+MISS = 1e-5
 # Shingles compared in one task; a larger candidate group is compared block by block.
 TASK_SHINGLES = 2_000_000
 
@@ -36,6 +38,22 @@ MASKS = _rng.integers(0, 2**32, COORDINATES, dtype=np.uint32)
 FACTORS = _rng.integers(0, 2**31, COORDINATES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
+def least_matches(similarity: float) -> int:
+    """Agreements that all but ``MISS`` of the pairs at ``similarity`` reach: 22 of 48 at 0.75.
+
+    Similarities too low to expect even one are refused.
+    """
+    below, matches = 0.0, 0
+    while matches < COORDINATES:
+        below += math.comb(COORDINATES, matches) * similarity ** matches * (1 - similarity) ** (COORDINATES - matches)
+        if below > MISS:
+            break
+        matches += 1
+    if not matches:
+        raise ValueError(f"a similarity of {similarity} is too low for {COORDINATES} coordinates")
+    return matches
+
+
 def signatures(sets: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Smallest scrambled hash per row and coordinate; rows without shingles have zeros."""
     out = np.zeros((len(sizes), COORDINATES), np.uint32)
@@ -80,31 +98,56 @@ def shingle_table(documents: DataFrame, with_sets: bool = False) -> DataFrame:
     return packed.mapInArrow(lambda b: shingled(b, with_sets), schema).select("row.*", *schema.names[1:])
 
 
+class Postings:
+    """Members of a group by coordinate-value pair, in rising order."""
+
+    def __init__(self, signs: np.ndarray):
+        self.signs = signs
+        pairs = (signs.astype(np.int64) + (np.arange(COORDINATES, dtype=np.int64) << 32)).ravel()
+        _, codes, sizes = np.unique(pairs, return_inverse=True, return_counts=True)
+        self.members = (np.argsort(codes, kind="stable") // COORDINATES).astype(np.int32)
+        self.codes, self.ends = codes.reshape(signs.shape), np.cumsum(sizes)
+        self.sizes = sizes
+
+    def partners(self, a: int, wanted: np.ndarray, matches: int) -> np.ndarray:
+        """Those of the ``wanted`` members that agree with ``a`` in at least ``matches`` coordinates.
+
+        A partner stands in one of the shortest lists, so only these are merged, unless the wanted are fewer.
+        """
+        lists = self.codes[a][np.argsort(self.sizes[self.codes[a]], kind="stable")[:COORDINATES - matches + 1]]
+        if self.sizes[lists].sum() < len(wanted):
+            met = np.concatenate([self.members[self.ends[c] - self.sizes[c]:self.ends[c]] for c in lists])
+            wanted = np.intersect1d(met, wanted)
+        return wanted[(self.signs[wanted] == self.signs[a]).sum(1) >= matches]
+
+
 def link_group(ids: np.ndarray, signs: np.ndarray, sets: list[np.ndarray], similarity: float) -> list[tuple[int, int]]:
     """Links that connect the members of a candidate group as all their links would.
 
-    Each member's agreements with the later ones are counted together; pairs that links already connect
-    are skipped, and the others are confirmed on their full sets.
+    Each member looks for partners among the later ones that no links connect it with yet, and they are
+    confirmed on their full sets.
     """
+    matches, postings = least_matches(similarity), Postings(signs)
     label = np.arange(len(ids))
     sizes = np.array([len(s) for s in sets], np.int64)
     ends = np.cumsum(sizes)
     begins = ends - sizes
     vocabulary, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    held = np.zeros(len(vocabulary), bool)
     links = []
     for a in range(len(ids) - 1):
-        rest = slice(a + 1, None)
-        near = (signs[rest] == signs[a]).sum(1) >= MATCHES
-        near &= np.minimum(sizes[rest], sizes[a]) >= similarity * np.maximum(sizes[rest], sizes[a])
-        near = np.flatnonzero(near & (label[rest] != label[a])) + a + 1
+        near = np.flatnonzero(label[a + 1:] != label[a]) + a + 1
+        near = near[np.minimum(sizes[near], sizes[a]) >= similarity * np.maximum(sizes[near], sizes[a])]
+        near = postings.partners(a, near, matches)
         if not len(near):
             continue
-        held = np.zeros(len(vocabulary), bool)
-        held[codes[begins[a]:ends[a]]] = True
+        own = codes[begins[a]:ends[a]]
+        held[own] = True
         if len(near) * 4 > len(ids) - a:
-            common = np.add.reduceat(held[codes[ends[a]:]], begins[rest] - ends[a], dtype=np.int64)[near - a - 1]
+            common = np.add.reduceat(held[codes[ends[a]:]], begins[a + 1:] - ends[a], dtype=np.int64)[near - a - 1]
         else:
             common = np.array([np.count_nonzero(held[codes[begins[b]:ends[b]]]) for b in near])
+        held[own] = False
         for b in near[common >= similarity * (sizes[a] + sizes[near] - common) - 1e-9]:
             if label[a] != label[b]:
                 links.append((int(ids[a]), int(ids[b])))
@@ -112,8 +155,11 @@ def link_group(ids: np.ndarray, signs: np.ndarray, sets: list[np.ndarray], simil
     return links
 
 
-def candidate_groups(sets: DataFrame) -> DataFrame:
-    """``sets`` (doc_id, signature) that meet others under a rare coordinate-value pair, with their ``component``."""
+def candidate_groups(sets: DataFrame, matches: int) -> DataFrame:
+    """``sets`` (doc_id, signature) that meet others under a rare coordinate-value pair, with their ``component``.
+
+    Any two with at least ``matches`` agreements are in one component.
+    """
     def posts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = np.arange(COORDINATES, dtype=np.int64) << 32
         for batch in batches:
@@ -126,7 +172,7 @@ def candidate_groups(sets: DataFrame) -> DataFrame:
     # A document's unshared pairs are its rarest; the prefix holds what room they leave.
     own = posted.join(shared, "post").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("n", "post"))).alias("posts"))
     prefix = materialize(own.select("doc_id", F.explode(F.slice("posts", F.lit(1), F.greatest(
-        F.lit(0), F.size("posts") - F.lit(MATCHES - 1)))).alias("p")).select("doc_id", "p.post"))
+        F.lit(0), F.size("posts") - F.lit(matches - 1)))).alias("p")).select("doc_id", "p.post"))
     first = materialize(prefix.groupBy("post").agg(F.min("doc_id").alias("dst")))
     edges = materialize(prefix.join(first, "post").where("doc_id != dst").select(F.col("doc_id").alias("src"), "dst").distinct())
     nodes = edges.select(F.col("src").alias("node")).union(edges.select("dst")).distinct()
@@ -148,7 +194,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: float = SIMILARITY)
     same = ["n", "digest1", "digest2"]
     first = materialize(full.groupBy(*same).agg(F.min("doc_id").alias("first"), F.first("signature").alias("signature"), F.count(F.lit(1)).alias("copies")))
     copies = full.select("doc_id", *same).join(first.where("copies > 1").select(*same, "first"), same).where("doc_id != first")
-    groups = candidate_groups(first.select(F.col("first").alias("doc_id"), "signature").dropDuplicates(["doc_id"]))
+    groups = candidate_groups(first.select(F.col("first").alias("doc_id"), "signature").dropDuplicates(["doc_id"]), least_matches(similarity))
     sized = materialize(groups.join(first.groupBy("first").agg(F.sum("n").alias("n")), F.col("doc_id") == F.col("first")).drop("first"))
     loads = sized.groupBy("component").agg(F.sum("n").alias("load"))
     total = sized.agg(F.sum("n")).first()[0] or 0
