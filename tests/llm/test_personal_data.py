@@ -43,4 +43,5 @@ def test_counts_and_digest_equal_plain_patterns(spark):
 
 def test_redaction_keeps_other_columns_and_rows(spark):
     docs = spark.createDataFrame([(1, "mail a@b.example now", 5), (1, "mail a@b.example now", 5), (2, None, 6)], "doc_id long, text string, row int")
+    docs = docs.withColumnRenamed("doc_id", "spans")
     assert sorted(map(tuple, pii.redact(docs).collect()), key=str) == [(1, "mail [EMAIL] now", 5)] * 2 + [(2, None, 6)]

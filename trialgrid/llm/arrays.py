@@ -1,7 +1,10 @@
-"""Number arrays as compressed bytes, so that a task sends thousands of values in one row."""
+"""Memory of tasks: number arrays sent as compressed bytes, thousands of values in one row, and freed memory given back."""
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -31,3 +34,18 @@ def unsqueeze_rising(data: bytes, width: int) -> np.ndarray:
     if n:
         steps[:, :width] = np.frombuffer(pa.decompress(data[8:], n * width, codec="zstd", asbytes=True), np.uint8).reshape(width, n).T
     return np.cumsum(steps.reshape(-1).view(np.uint64), dtype=np.uint64) & np.uint64(256 ** width - 1)
+
+
+def lean(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``work`` on a task's batches, after which freed memory goes back to the system.
+
+    Spark keeps Python workers for later stages; without this each would hold on to the most it ever used.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+        # Only the GNU C library has it.
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+            trim(0)
+
+    return run

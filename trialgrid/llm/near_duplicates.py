@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialgrid.llm import tokens
+from trialgrid.llm.arrays import lean
 from trialgrid.operators.graph import connected_components
 from trialgrid.operators.joins import join_summary, materialize
 
@@ -95,7 +96,7 @@ def shingle_table(documents: DataFrame, with_sets: bool = False) -> DataFrame:
     schema = packed.select("row").schema
     for name, kind in {"n": "long", "digest1": "long", "digest2": "long", "signature": "binary", **({"shingles": "binary"} if with_sets else {})}.items():
         schema = schema.add(name, kind)
-    return packed.mapInArrow(lambda b: shingled(b, with_sets), schema).select("row.*", *schema.names[1:])
+    return packed.mapInArrow(lean(lambda b: shingled(b, with_sets)), schema).select("row.*", *schema.names[1:])
 
 
 class Postings:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trialgrid.llm.arrays import lean
 from trialgrid.operators.joins import join_summary, materialize
 
 KINDS = ("email", "ip", "card", "phone")
@@ -140,7 +141,7 @@ def find_pii(documents: DataFrame, keep_text: bool = True, turns: int = 3, min_s
     packed = documents.select("text", rest.alias("row"))
     sent = packed if keep_text else packed.drop("text")
     schema = T.StructType([*sent.schema.fields, T.StructField("mentions", T.DataType.fromDDL(MENTIONS))])
-    read = packed.mapInArrow(lambda batches: find_mentions(batches, keep_text), schema)
+    read = packed.mapInArrow(lean(lambda batches: find_mentions(batches, keep_text)), schema)
     rows = materialize(read.withColumn("row_id", F.monotonically_increasing_id()))
     mentions = rows.select("row_id", F.explode("mentions").alias("m")).select("row_id", "m.*")
     trusted = trusted_patterns(mentions, turns, min_seeds, trust).withColumnRenamed("kind", "taught")
@@ -171,11 +172,13 @@ def redact(documents: DataFrame) -> DataFrame:
                 texts.append("".join([*out, text[at:]]) if out else text)
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], names=["row", "text"])
 
-    found = find_pii(documents)
-    rest = [c for c in documents.columns if c != "text"]
-    packed = found.select("text", "spans", F.struct(F.lit(0).alias("_"), *[c for c in rest if c in found.columns]).alias("row"))
-    done = packed.mapInArrow(pieces, packed.select("row", "text").schema)
-    return done.select(*[F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in documents.columns])
+    rest = F.struct(F.lit(0).alias("_"), *[c for c in documents.columns if c != "text"])
+    found = find_pii(documents.select("text", rest.alias("row"))).select("row", "text", "spans")
+    # Only texts that change go to Python.
+    changed = found.where(F.size("spans") > 0)
+    done = changed.mapInArrow(lean(pieces), changed.drop("spans").schema)
+    return found.where(F.size("spans") == 0).drop("spans").union(done).select(
+        *[F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in documents.columns])
 
 
 def spans_text(spans) -> F.Column:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trialgrid.llm.arrays import lean
 from trialgrid.operators.joins import join_summary, materialize
 
 TERM = re.compile(r"\w+")
@@ -233,7 +234,7 @@ def score_toxicity(documents: DataFrame, index: ExampleIndex) -> DataFrame:
 
     kept = [c for c in documents.columns if c not in ("score", "evidence")]
     packed = documents.select("doc_id", "text", F.struct(*kept).alias("row"))
-    out = packed.mapInArrow(scored, packed.select("row").schema.add("score", "double").add("evidence", T.ArrayType(T.LongType())))
+    out = packed.mapInArrow(lean(scored), packed.select("row").schema.add("score", "double").add("evidence", T.ArrayType(T.LongType())))
     return out.select(*[F.col("row").getField(c).alias(c) for c in kept], "score", "evidence")
 
 
