@@ -36,16 +36,31 @@ def unsqueeze_rising(data: bytes, width: int) -> np.ndarray:
     return np.cumsum(steps.reshape(-1).view(np.uint64), dtype=np.uint64) & np.uint64(256 ** width - 1)
 
 
+def give_back() -> None:
+    """Return freed memory to the system."""
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library has it.
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def lean(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """``work`` on a task's batches, after which freed memory goes back to the system.
+    """``work`` on a task's batches, giving back its memory at the end.
 
     Spark keeps Python workers for later stages; without this each would hold on to the most it ever used.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from work(batches)
-        pa.default_memory_pool().release_unused()
-        # Only the GNU C library has it.
-        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
-            trim(0)
+        give_back()
+
+    return run
+
+
+def lean_group(work: Callable[[pa.Table], pa.Table]) -> Callable[[pa.Table], pa.Table]:
+    """The same for ``work`` on a group, of which a task may have many."""
+    def run(table: pa.Table) -> pa.Table:
+        out = work(table)
+        give_back()
+        return out
 
     return run

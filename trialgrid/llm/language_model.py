@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialgrid.llm import tokens
-from trialgrid.llm.arrays import squeeze, squeeze_rising, unsqueeze, unsqueeze_rising
+from trialgrid.llm.arrays import lean, lean_group, squeeze, squeeze_rising, unsqueeze, unsqueeze_rising
 from trialgrid.llm.blocks import rows_of
 from trialgrid.operators.joins import materialize
 
@@ -90,7 +90,7 @@ def read_batches(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist([batch_of(parts)])
 
     return documents.mapInArrow(
-        read, "batch long, ids binary, learn binary, lengths binary, vocabulary binary, codes binary, seen binary")
+        lean(read), "batch long, ids binary, learn binary, lengths binary, vocabulary binary, codes binary, seen binary")
 
 
 def owners(hashes: np.ndarray, parts: int) -> np.ndarray:
@@ -139,8 +139,8 @@ def count_words(batches: DataFrame, parts: int) -> DataFrame:
                          "reply": pa.array([*replies, None], pa.binary()),
                          "spectrum": pa.array([*[None] * len(words), spectrum(counts)], pa.list_(pa.int64()))})
 
-    asked = batches.select("batch", "vocabulary", "seen").mapInArrow(ask, "part long, batch long, words binary, seen binary")
-    return asked.groupBy("part").applyInArrow(answer, REPLY)
+    asked = batches.select("batch", "vocabulary", "seen").mapInArrow(lean(ask), "part long, batch long, words binary, seen binary")
+    return asked.groupBy("part").applyInArrow(lean_group(answer), REPLY)
 
 
 REPLY = "batch long, part long, reply binary, spectrum array<long>"
@@ -302,8 +302,8 @@ def count_runs(batches: DataFrame, model: Model, length: int) -> DataFrame:
                          "reply": pa.array([*replies, None], pa.binary()),
                          "spectrum": pa.array([*[None] * len(contexts), spectrum(counts)], pa.list_(pa.int64()))})
 
-    asked = batches.mapInArrow(ask, "part long, batch long, contexts binary, followers binary, first binary, lower binary, seen binary")
-    return asked.groupBy("part").applyInArrow(answer, REPLY)
+    asked = batches.mapInArrow(lean(ask), "part long, batch long, contexts binary, followers binary, first binary, lower binary, seen binary")
+    return asked.groupBy("part").applyInArrow(lean_group(answer), REPLY)
 
 
 def unpacked(reply: bytes) -> list[bytes]:
@@ -351,6 +351,6 @@ def score_texts(documents: DataFrame, learn: Column, order: int = 2) -> DataFram
                 "n_known": per_text((batch.word_counts > 0)[batch.codes].astype(np.int64)), "base_score": per_text(base[batch.codes]),
                 "score": per_text(np.log10(batch.chance))})
 
-    scored = known.mapInArrow(score, "doc_id long, learn boolean, n_tokens long, n_known long, base_score double, score double")
+    scored = known.mapInArrow(lean(score), "doc_id long, learn boolean, n_tokens long, n_known long, base_score double, score double")
     return scored.select(F.nullif("doc_id", F.lit(-2**63)).alias("doc_id"), (~F.col("learn")).alias("held_out"), "n_tokens", "n_known",
                          F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
