@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from trialgrid.functions.dates import months_between, registry_date_of
 from trialgrid.functions.text import split_items
+from trialgrid.operators.joins import materialize
 
 OPEN_STATUSES = ("RECRUITING", "ACTIVE_NOT_RECRUITING", "NOT_YET_RECRUITING", "ENROLLING_BY_INVITATION")
 CATEGORICAL = ("study_type", "funder_type", "phases")
@@ -25,6 +26,12 @@ def _n_items(col: str):
     return F.coalesce(F.size(F.filter(split_items(col), lambda p: p != "")), F.lit(0))
 
 
+def _category(col: str):
+    """Code of a categorical value; missing and blank ones have codes too, since a category needs a name."""
+    code = F.upper(F.trim(F.col(col)))
+    return F.when(code == "", "EMPTY").otherwise(F.coalesce(code, F.lit("NULL"))).alias(col)
+
+
 def study_features(df: DataFrame) -> DataFrame:
     """Numeric and categorical traits of a study known before it ends (no status or id)."""
     start = registry_date_of(df, "start_date")
@@ -32,7 +39,7 @@ def study_features(df: DataFrame) -> DataFrame:
     planned = months_between(end, start)
     return df.select(
         "nct_number", "study_status",
-        *[F.coalesce(F.upper(F.trim(F.col(c))), F.lit("NULL")).alias(c) for c in CATEGORICAL],
+        *[_category(c) for c in CATEGORICAL],
         F.log1p(F.greatest(F.coalesce(F.col("enrollment"), F.lit(0)), F.lit(0)).cast("double")).alias("log_enrollment"),
         F.col("enrollment").isNull().cast("double").alias("enrollment_missing"),
         _n_items("conditions").cast("double").alias("n_conditions"),
@@ -59,7 +66,7 @@ def termination_risk(dedup: DataFrame, model_path: str, seed: int = 7):
 
     Returns (scores, held-out AUC).  The fitted pipeline is saved under ``model_path``.
     """
-    feats = study_features(dedup)
+    feats = materialize(study_features(dedup))
     label = F.when(F.col("study_status") == "TERMINATED", 1.0).when(F.col("study_status") == "COMPLETED", 0.0)
     labeled = feats.withColumn("label", label).where(F.col("label").isNotNull())
     train, test = labeled.randomSplit([0.8, 0.2], seed=seed)
