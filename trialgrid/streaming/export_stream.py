@@ -18,10 +18,17 @@ from trialgrid.plans.export_jobs import apply_export_lines
 from trialgrid.sinks.merge import read_merged
 from trialgrid.sources.export_files import number_lines
 
+# Size of the files that one micro-batch takes.
+BATCH_BYTES = 256 * 2**20
+
 
 def start_export_stream(spark: SparkSession, folder: str, registry_path: str, quarantine_path: str,
-                        checkpoint: str, files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
-    files = (spark.readStream.option("lineSep", "\n").option("maxFilesPerTrigger", files_per_batch)
+                        checkpoint: str, bytes_per_batch: int = BATCH_BYTES, available_now: bool = True) -> StreamingQuery:
+    """Load files as they land, oldest first: whole files of up to ``bytes_per_batch`` together, or one larger file.
+
+    A batch costs the same few jobs however small its files are, so many small files share one.
+    """
+    files = (spark.readStream.option("lineSep", "\n").option("maxBytesPerTrigger", bytes_per_batch)
              .format("text").load(folder))
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
