@@ -53,3 +53,12 @@ def test_without_trusted_texts_the_base_rules_decide(spark, texts, labels):
 def test_no_texts_give_no_verdicts(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert quality_rules.quality_verdicts(none, spark.createDataFrame([(1, 1)], "doc_id long, quality int")).count() == 0
+
+
+def test_every_labelled_text_sets_the_cut(spark):
+    # One bad text below 120,000 good ones, and one good text below it; leaving out any of the two would move the cut.
+    scores = spark.range(120_000).selectExpr("1 + id / 1e6 as score", "true as good")
+    odd = spark.createDataFrame([(0.5, False), (0.25, True)], "score double, good boolean")
+    assert quality_rules.best_cut(scores.union(odd)) == pytest.approx(0.75)
+    assert quality_rules.best_cut(scores.union(odd.where("good"))) == pytest.approx(0.25)
+    assert quality_rules.best_cut(odd.where("not good")) == float("-inf")

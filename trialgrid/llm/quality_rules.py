@@ -19,8 +19,8 @@ from trialgrid.operators.joins import join_summary, materialize
 
 BUCKETS = 2**16
 SEGMENT = 2**12
-# Labelled texts that the trusted multinomial and the cut are learnt from, by hash of their ids.
-MAX_LABELLED = 50_000
+# Scores closer than this count together when the cut is set.
+STEP = 1e-4
 # The corpus counts as this many further words of trusted text, so that rare words weigh little.
 PRIOR = 10_000.0
 WINDOW = 8
@@ -128,21 +128,21 @@ def score_texts(texts: DataFrame, ratios: np.ndarray) -> DataFrame:
     return texts.mapInArrow(scored, schema.add("score", "double"))
 
 
-def best_cut(scores: np.ndarray, good: np.ndarray) -> float:
-    """The score that parts good texts from bad ones best: the share of good ones from there on, less that of
-    bad ones, is highest.  Of equal cuts the lowest is taken, halfway to the text below.
+def best_cut(judged: DataFrame) -> float:
+    """The score that parts good texts from bad ones (``score``, ``good``) best: the share of good ones from there on,
+    less that of bad ones, is highest.  Of equal cuts the lowest is taken, halfway to the text below.
 
-    Without bad texts this is the lowest good one; without good texts nothing is cut off.
+    Without bad texts this is the lowest good one; without good texts nothing is cut off.  All texts are counted, in
+    steps of ``STEP``; mean logarithms span few units, so the steps are few however many texts there are.
     """
-    if not good.any():
+    steps = judged.groupBy(F.floor(F.col("score") / STEP).alias("step")).agg(
+        F.min("score").alias("low"), F.max("score").alias("high"), F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
+    low, high, good, bad = (c.to_numpy() for c in steps.orderBy("step").select("low", "high", "good", "bad").toArrow().columns)
+    if not good.sum():
         return float("-inf")
-    order = np.argsort(scores, kind="stable")
-    scores, good = scores[order], good[order]
-    first = np.flatnonzero(np.diff(scores, prepend=-np.inf) > 0)
-    below = np.concatenate([[0], np.cumsum(good)])[first]
-    gain = (first - below) / max(1, (~good).sum()) - below / good.sum()
-    at = first[np.argmax(gain)]
-    return float(scores[max(0, at - 1):at + 1].mean())
+    gain = (np.cumsum(bad) - bad) / max(1, bad.sum()) - (np.cumsum(good) - good) / good.sum()
+    at = int(np.argmax(gain))
+    return float((high[at - 1] + low[at]) / 2 if at else low[0])
 
 
 def quality_verdicts(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -157,13 +157,10 @@ def quality_verdicts(documents: DataFrame, labels: DataFrame) -> DataFrame:
     contradictory labels counts as bad.
     """
     known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
-    known = materialize(known.select("doc_id", "good", F.xxhash64("doc_id").alias("draw")))
-    share = min(1.0, MAX_LABELLED / max(1, known.count()))
-    known = known.where(F.pmod("draw", F.lit(1_000_000)) < int(share * 1_000_000)).select("doc_id", "good", (F.shiftrightunsigned("draw", 32) % 2 == 0).alias("teaches"))
-    marked = join_summary(documents.select("doc_id", "text"), known, ["doc_id"], "left")
-    ratios = log_ratios(*bucket_counts(marked.select("text", F.coalesce(F.expr("teaches and good"), F.lit(False)).alias("trusted"))))
-    scored = materialize(score_texts(marked, ratios))
+    known = materialize(known.select("doc_id", "good", (F.pmod(F.shiftrightunsigned(F.xxhash64("doc_id"), 32), F.lit(2)) == 0).alias("teaches")))
+    marked = join_summary(documents.select("doc_id", "text"), known.where("teaches and good").select("doc_id", "good"), ["doc_id"], "left")
+    ratios = log_ratios(*bucket_counts(marked.select("text", F.coalesce("good", F.lit(False)).alias("trusted"))))
+    scored = materialize(score_texts(documents.select("doc_id", "text"), ratios))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    judged = scored.where(~F.col("teaches") & ~failed).select("score", "good").toArrow()
-    cut = best_cut(judged.column("score").to_numpy(), judged.column("good").to_numpy())
+    cut = best_cut(join_summary(scored.where(~failed).select("doc_id", "score"), known.where("not teaches"), ["doc_id"]))
     return scored.select("doc_id", *COUNTS, failed.alias("base_failed"), "score", (~failed & (F.col("score") >= cut)).alias("kept"))
