@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialgrid.llm.text import word_count
-from trialgrid.operators.joins import materialize
+from trialgrid.operators.joins import join_summary, materialize
 
 # A word with the space after it, and before the first one.
 SPACED_WORD = r"(?:^[\x20\x09-\x0D]++)?+[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+"
@@ -128,7 +128,8 @@ def packed_texts(documents: DataFrame, capacities: tuple[int, ...] = LENGTHS, sh
     pieces = packed.select("sequence_id", "capacity", "used", F.posexplode(F.arrays_zip("doc_ids", "starts", "lengths")).alias("place", "piece"))
     pieces = pieces.select("sequence_id", "capacity", "used", "place", F.col("piece.doc_ids").alias("row_id"),
                            F.col("piece.starts").alias("start"), F.col("piece.lengths").alias("length"))
-    held = pieces.join(said, ["row_id", "start"]).groupBy("sequence_id", "capacity", "used").agg(
+    # Places are small beside texts, which then move once, to their sequence.
+    held = join_summary(said, pieces, ["row_id", "start"]).groupBy("sequence_id", "capacity", "used").agg(
         F.sort_array(F.collect_list(F.struct("place", "doc_id", "start", "length", "text"))).alias("held"))
     return held.select("sequence_id", "capacity", "used", F.col("held.doc_id").alias("doc_ids"), F.col("held.start").alias("starts"),
                        F.col("held.length").alias("lengths"), F.col("held.text").alias("texts"))
