@@ -254,3 +254,12 @@ def test_empty_tables(spark):
     assert top_search.top_embeddings(vectors).count() == 0
     assert vector_duplicates.vector_duplicate_groups(vectors).count() == 0
     assert warc.archive_pages(spark, spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_compared_blocks_of_vectors_are_not_shuffled(spark):
+    rng = np.random.default_rng(5)
+    rows = rng.normal(size=(200, 8))
+    rows /= np.linalg.norm(rows, axis=1)[:, None]
+    table = spark.createDataFrame([(i, 1, v.tolist()) for i, v in enumerate(rows)], "vec_id long, copies long, vector array<double>")
+    plan = vector_duplicates.linked_vectors(table, 0.95, list_rows=20)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan

@@ -103,7 +103,6 @@ def linked_vectors(vectors: DataFrame, cosine: float, list_rows: int = LIST_ROWS
     ``links`` sums the copies of linked vectors met in one comparison of two blocks; ``other`` is a vector
     linked with ``vec_id`` over any number of steps, and these pairs connect all that links connect.
     """
-    vectors = materialize(vectors)
     count = vectors.count()
     lists = min(MAX_LISTS, max(1, -(-count // list_rows)))
     sample_rows = max(SAMPLE_ROWS, SAMPLE_PER_LIST * lists)
@@ -123,26 +122,24 @@ def linked_vectors(vectors: DataFrame, cosine: float, list_rows: int = LIST_ROWS
     filed_rows = materialize(vectors.mapInArrow(filed, "vec_id long, copies long, vector array<double>, list long"))
     sizes = filed_rows.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / F.lit(blocks.BLOCK_ROWS)).alias("parts"))
     held = join_summary(filed_rows, sizes, ["list"]).withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts")).drop("parts")
-    held = materialize(blocks.pack(held, ["list", "part"]))
 
-    def reached(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def reaching(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in blocks.rows_of(batches):
             rows, reach = blocks.matrix(row["vector"], row["n"]), np.zeros(len(quantiser.centres), bool)
             for begin in range(0, len(rows), 256):
                 reach |= quantiser.reachable(rows[begin:begin + 256], row["list"], radius).any(0)
-            to = np.flatnonzero(reach)
-            yield pa.RecordBatch.from_pydict({"list": np.full(len(to), row["list"]), "part": np.full(len(to), row["part"]), "to": to})
-
-    # Every two blocks meet once; which of them travels to the other is even, so that all get similar work.
-    key = lambda side: F.struct(F.col(f"{side}_list").alias("list"), F.col(f"{side}_part").alias("part"))
-    met = held.select("list", "part", "n", "vector").mapInArrow(reached, "list long, part long, to long").select(
-        F.col("list").alias("a_list"), F.col("part").alias("a_part"), F.col("to").alias("b_list"))
-    met = met.join(held.select(F.col("list").alias("b_list"), F.col("part").alias("b_part")), "b_list").where(key("a") <= key("b"))
-    swap = F.pmod(F.xxhash64("a_list", "a_part", "b_list", "b_part"), F.lit(2)) == 1
-    met = materialize(met.select(*[F.when(swap, F.col(f"{y}_{c}")).otherwise(F.col(f"{x}_{c}")).alias(f"{x}_{c}")
-                                   for x, y in ("ab", "ba") for c in ("list", "part")]))
+            yield pa.RecordBatch.from_pydict({k: [v] for k, v in row.items()} | {"reach": pa.array([np.flatnonzero(reach)], pa.list_(pa.int64()))})
+
+    held = materialize(blocks.pack(held, ["list", "part"]).mapInArrow(
+        reaching, "list long, part long, n long, vec_id binary, copies binary, vector binary, reach array<long>"))
+
+    # Every two blocks meet once; which of them comes first is even, so that all tasks get similar work.  Tasks read
+    # the blocks from the table: shuffled, each would be stored once for every block it meets.
     side = lambda x: held.select(*[F.col(c).alias(f"{x}_{c}") for c in held.columns])
-    pairs = met.join(side("a").hint("merge"), ["a_list", "a_part"]).join(side("b").hint("merge"), ["b_list", "b_part"])
+    key = lambda x: F.struct(F.col(f"{x}_list").alias("list"), F.col(f"{x}_part").alias("part"))
+    even = F.xxhash64("a_list", "a_part").bitwiseXOR(F.xxhash64("b_list", "b_part")).bitwiseAND(F.lit(1)) == 0
+    once = (key("a") == key("b")) | ((key("a") < key("b")) == even)
+    pairs = side("a").hint("shuffle_replicate_nl").join(side("b").drop("b_reach"), F.array_contains("a_reach", F.col("b_list")) & once).drop("a_reach")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in blocks.rows_of(batches):
@@ -198,10 +195,12 @@ def vector_duplicate_groups(embeddings: DataFrame, cosine: float = 0.95) -> Data
     doubles = F.transform("embedding", lambda x: x.cast("double"))
     rows = embeddings.where(blocks.usable("embedding") & F.col("vec_id").isNotNull()).select("vec_id", doubles.alias("vector"))
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
-    rows = materialize(rows.withColumn("norm", norm).where("norm > 0").select(
-        "vec_id", F.transform("vector", lambda x: x / F.col("norm")).alias("vector")))
-    distinct = materialize(rows.groupBy("vector").agg(F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies")))
-    members = materialize(rows.join(distinct, "vector").select("vec_id", "first", "copies"))
+    unit = rows.withColumn("norm", norm).where("norm > 0").select("vec_id", F.transform("vector", lambda x: x / F.col("norm")).alias("vector"))
+    # Two hashes stand for a vector, so that only ids and hashes are shuffled to find equal ones.
+    rows = materialize(unit.select("*", F.monotonically_increasing_id().alias("row"), F.xxhash64("vector").alias("h"), F.xxhash64(F.lit(1), "vector").alias("g")))
+    equal = materialize(rows.groupBy("h", "g").agg(F.min(F.struct("vec_id", "row")).alias("first"), F.count(F.lit(1)).alias("copies")))
+    members = materialize(rows.select("vec_id", "h", "g").join(equal, ["h", "g"]).select("vec_id", F.col("first.vec_id").alias("first"), "copies"))
+    distinct = materialize(join_summary(rows.select("row", "vector"), equal.select("first.row", F.col("first.vec_id").alias("first"), "copies"), ["row"]))
     found = None
     for (dims,) in distinct.select(F.size("vector")).distinct().collect():
         one = linked_vectors(distinct.where(F.size("vector") == dims).select(F.col("first").alias("vec_id"), "copies", "vector"), cosine)
