@@ -84,3 +84,15 @@ def test_near_duplicates_against_all_pairs(spark):
     assert all(abs(got[k] - want[k]) < 1e-12 for k in got)
     strong = [k for k, v in want.items() if v >= 0.8]
     assert sum(k in got for k in strong) >= 0.9 * len(strong)
+
+
+def test_sketches_rule_out_only_titles_that_differ_too_much(spark):
+    # Made-up titles from one template, and unlike ones.
+    titles = [f"A Study of AB-{i} in Adults With {c}" for i in (1, 2, 30) for c in ("Asthma", "Severe Asthma", "Acute Lung Injury")] + ["Pain", ""]
+    sets = similarity.with_computed(spark.createDataFrame([(t,) for t in titles], "t string"), ["t"], words=similarity.words(similarity.F.col("t")))
+    sets = similarity.with_computed(sets, ["t"], sh=similarity.shingles(similarity.F.col("words")))
+    rows = sets.select("sh", similarity.F.array(*similarity.sketch(similarity.F.col("sh"))).alias("bits")).collect()
+    pairs = [(len(set(a.sh) ^ set(b.sh)), sum(((x ^ y) & (2**64 - 1)).bit_count() for x, y in zip(a.bits, b.bits, strict=True)))
+             for a, b in itertools.combinations(rows, 2)]
+    assert all(bits <= shingles for shingles, bits in pairs)
+    assert sum(bits for _, bits in pairs) > 0.8 * sum(shingles for shingles, _ in pairs)
