@@ -72,5 +72,17 @@ def test_a_poor_sample_costs_passes_but_no_phrase(spark, rows, monkeypatch, shar
     assert got == want
 
 
+@pytest.mark.parametrize("share", [0.0, 0.1])
+def test_two_full_passes_find_long_phrases(spark, rows, monkeypatch, share):
+    passes = []
+    monkeypatch.setattr(collocations, "SAMPLE_SHARE", share)
+    monkeypatch.setattr(collocations, "often_counted", lambda *args, count=collocations.often_counted: passes.append(args[2]) or count(*args))
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    counts, _ = counted(rows, 4)
+    want = {(lang, len(p), " ".join(p), n) for lang, f in counts.items() for p, n in f.items() if n >= 10}
+    assert {tuple(r) for r in collocations.frequent_phrases(docs, 4).where("size > 0").collect()} == want
+    assert [len(bitmaps) for bitmaps in passes] == [0, 1, 2]
+
+
 def test_no_texts_have_no_phrases(spark):
     assert collocations.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
