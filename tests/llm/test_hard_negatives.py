@@ -48,5 +48,24 @@ def test_rows_that_share_an_id_count_once(spark, rows):
     assert {tuple(r) for r in hard_negatives.mine_embeddings(vectors).collect()} == expected(rows)
 
 
+def test_positives_of_an_anchor_share_its_scores(monkeypatch):
+    rng = np.random.default_rng(4)
+    ids, labels, vectors = np.arange(400), rng.integers(0, 3, 400), rng.integers(-3, 9, (400, 20)).astype(float)
+    scores = (vectors[:4] @ vectors.T).astype(int)
+    questions = [(a, p, scores[a, p]) for a in range(4) for p in np.flatnonzero(labels == labels[a])[:9].tolist() if p != a] + [(0, 399, -50)]
+    block = {"n": 400, "vec_id": ids.tobytes(), "label": labels.tobytes(), "vector": vectors.tobytes()}
+    anchors = {"a_n": 4, "a_vec_id": ids[:4].tobytes(), "a_label": labels[:4].tobytes(), "a_vector": vectors[:4].tobytes()}
+    asked = {name: np.array(column).tobytes() for name, column in zip(("anchor_id", "positive_id", "positive_score"), zip(*questions, strict=True), strict=True)}
+    calls, best = [], hard_negatives.Block.best
+    monkeypatch.setattr(hard_negatives.Block, "best", lambda self, *args: calls.append(args[1]) or best(self, *args))
+    got = hard_negatives.negatives_below(block | anchors | asked, 3, 80)
+    want = set()
+    for a, p, s in questions:
+        near = [i for i in range(400) if labels[i] != labels[a] and 80 * s <= 100 * scores[a, i] <= 100 * s]
+        want |= {(a, p, s, i, scores[a, i]) for i in sorted(near, key=lambda i: (-scores[a, i], i))[:3]}
+    assert set(zip(*[x.to_pylist() for x in got.values()], strict=True)) == want and want
+    assert sorted(calls) == [0, 1, 2, 3]
+
+
 def test_no_vectors_give_no_negatives(spark):
     assert hard_negatives.mine_embeddings(spark.createDataFrame([], "vec_id long, embedding array<double>, label int")).count() == 0

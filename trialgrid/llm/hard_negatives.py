op13_hard_negatives: the positives of an anchor share one set of scores

Symptom: Mining hard negatives took 1,821 task seconds a GB, most of them in Python.
Evidence: On 51,282 vectors 30 of 36 seconds of task time went into the search for negatives. It copied nearly every vector out
of its block and scored it again for each of an anchor's five positives.
Fix: An anchor meets a block once for all its positives, and rows are only copied out of a block if at most a quarter are left.
Effect: at 0.6 GB of input CPU 216 -> 172 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 5916 -> 1232 s, shuffle 1.72 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 465 -> 44 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 188 -> 177 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -38,6 +38,13 @@ def summaries(vectors: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     return out
 
 
+def narrowed(rows: np.ndarray, fits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``rows`` that fit, or all of them if more than a quarter do: taking those out of a matrix would cost more
+    than comparing every row."""
+    few = 4 * np.count_nonzero(fits) <= len(rows)
+    return (rows[fits], fits[fits]) if few else (rows, fits)
+
+
 class Block:
     """Vectors with labels and segment summaries; of rows with equal ids, the smallest takes part."""
 
@@ -48,23 +55,33 @@ class Block:
         self.levels = summaries(self.vectors)
         self.exact = self.vectors if np.abs(vectors).max() ** 2 * vectors.shape[1] < 2**53 else self.vectors.astype(np.int64)
 
-    def best(self, query: "Block", n: int, among: np.ndarray, k: int, low: float = -np.inf, high: float = np.inf) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and scores of the ``k`` vectors of ``among`` that score highest with the ``n``-th of
-        ``query``, of those from ``low`` to ``high``; ties go to the smaller id."""
+    def best(self, query: "Block", n: int, wanted: np.ndarray, k: int, ranges: list[tuple[float, float]]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each of ``ranges``, positions and scores of the ``k`` ``wanted`` vectors that score highest with the
+        ``n``-th of ``query`` from its low to its high end; ties go to the smaller id.
+
+        A range with a higher low end must not have a lower high end.  All ranges share one set of scores.
+        """
+        (low, high), top = min(ranges), max(high for _, high in ranges)
+        rows, fits = np.arange(len(self.ids)), wanted & (self.ids != query.ids[n])
+        of = lambda values: values if len(rows) == len(values) else values[rows]
         for (mean, away), (query_mean, query_away) in zip(self.levels, query.levels, strict=True):
-            if len(among) <= FEW:
+            rows, fits = narrowed(rows, fits)
+            if len(rows) <= FEW:
                 break
-            middle, spread = mean[among] @ query_mean[n], away[among] @ query_away[n]
+            middle, spread = of(mean) @ query_mean[n], of(away) @ query_away[n]
             spread += 1e-9 * (np.abs(middle) + spread) + 1e-3
             least, most = middle - spread, middle + spread
-            sure = least[(least >= low) & (most <= high)]
+            sure = least[fits & (least >= low) & (most <= high)]
             floor = max(low, np.partition(sure, -k)[-k]) if len(sure) >= k else low
-            among = among[(most >= floor) & (least <= high)]
-        scores = self.exact[among] @ query.exact[n].astype(self.exact.dtype)
-        fits = (scores >= low) & (scores <= high)
-        among, scores = among[fits], scores[fits]
-        first = np.lexsort((among, -scores))[:k]
-        return among[first], scores[first]
+            fits = fits & (most >= floor) & (least <= top)
+        rows, fits = narrowed(rows, fits)
+        scores = of(self.exact) @ query.exact[n].astype(self.exact.dtype)
+        out = []
+        for low, high in ranges:
+            inside = np.flatnonzero(fits & (scores >= low) & (scores <= high))
+            first = inside[np.lexsort((inside, -scores[inside]))[:k]]
+            out.append((rows[first], scores[first]))
+        return out
 
 
 def block_of(row: dict, prefix: str = "") -> Block:
@@ -74,11 +91,9 @@ def block_of(row: dict, prefix: str = "") -> Block:
 def nearest_of_label(row: dict, k: int) -> dict:
     """The ``k`` best of a block for each anchor, among other rows of its label."""
     held, anchors = block_of(row), block_of(row, "a_")
-    of_label = {label: np.flatnonzero(held.labels == label) for label in np.unique(held.labels)}
     found = []
     for n, (anchor, label) in enumerate(zip(anchors.ids, anchors.labels, strict=True)):
-        among = of_label.get(label, np.zeros(0, np.int64))
-        at, scores = held.best(anchors, n, among[held.ids[among] != anchor], k)
+        at, scores = held.best(anchors, n, held.labels == label, k, [(-np.inf, np.inf)])[0]
         found += [(anchor, held.ids[i], s) for i, s in zip(at, scores, strict=True)]
     return {name: pa.array([int(x) for x in values], pa.int64()) for name, values in zip(
         ("anchor_id", "positive_id", "positive_score"), zip(*found, strict=True) if found else ((), (), ()), strict=True)}
@@ -88,13 +103,15 @@ def negatives_below(row: dict, k: int, percent: int) -> dict:
     """The ``k`` best of a block for each anchor and positive, among rows of other labels that score from
     ``percent`` % of the positive up to as much."""
     held, anchors = block_of(row), block_of(row, "a_")
-    other = {label: np.flatnonzero(held.labels != label) for label in np.unique(anchors.labels)}
+    asked: dict[int, list[tuple[int, int]]] = {}
+    for anchor, positive, score in zip(*[blocks.longs(row[c]).tolist() for c in ("anchor_id", "positive_id", "positive_score")], strict=True):
+        if -(-percent * score // 100) <= score:
+            asked.setdefault(anchor, []).append((positive, score))
     found = []
-    for anchor, positive, score in zip(blocks.longs(row["anchor_id"]), blocks.longs(row["positive_id"]), blocks.longs(row["positive_score"]), strict=True):
-        n, low = int(np.searchsorted(anchors.ids, anchor)), -(-percent * int(score) // 100)
-        among = other[anchors.labels[n]]
-        at, scores = held.best(anchors, n, among[held.ids[among] != anchor], k, low, int(score)) if low <= score else ((), ())
-        found += [(anchor, positive, score, held.ids[i], s) for i, s in zip(at, scores, strict=True)]
+    for anchor, positives in asked.items():
+        n = int(np.searchsorted(anchors.ids, anchor))
+        best = held.best(anchors, n, held.labels != anchors.labels[n], k, [(-(-percent * score // 100), score) for _, score in positives])
+        found += [(anchor, positive, score, held.ids[i], s) for (positive, score), (at, scores) in zip(positives, best, strict=True) for i, s in zip(at, scores, strict=True)]
     return {name: pa.array([int(x) for x in values], pa.int64()) for name, values in zip(
         ("anchor_id", "positive_id", "positive_score", "negative_id", "negative_score"), zip(*found, strict=True) if found else ((),) * 5, strict=True)}
 
